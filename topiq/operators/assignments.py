@@ -14,6 +14,23 @@ KEY = ["content_group", "line_no", "line"]
 LEVEL = "content_topic_clusters"
 
 
+def _pick_row():
+    return F.min(F.struct(
+        F.col("content_topic"),
+        F.col("content_topic_ancestor").isNotNull().alias("_nn"),
+        F.col("content_topic_ancestor")))
+
+
+def dedupe_assignments(assign: DataFrame) -> DataFrame:
+    """One assignment per (chunk, level) without checking the chunk exists."""
+    a = assign.select("project_id", F.col("import_id").alias("content_group"), "line_no", "line",
+                      LEVEL, "content_topic", "content_topic_ancestor")
+    return (a.groupBy("project_id", *KEY, LEVEL).agg(_pick_row().alias("_w"))
+            .select("project_id", *KEY, LEVEL,
+                    F.col("_w.content_topic").alias("content_topic"),
+                    F.col("_w.content_topic_ancestor").alias("content_topic_ancestor")))
+
+
 def clean_assignments(assign: DataFrame, contents: DataFrame) -> DataFrame:
     """Assignments of existing content chunks, one row per (chunk, level).
 

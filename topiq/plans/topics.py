@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topiq.operators import assignments
+from topiq.operators import assignments, clustering, describe, embed, vectors
 from topiq.plans import common
+from topiq.sources import config as cfg
 from topiq.sources.tables import read_table
 
 
@@ -38,3 +39,80 @@ def export_topics(spark: SparkSession, base: str) -> DataFrame:
                                F.col("content_topic").cast("string")), 256)
     return t.select(ident.alias("id"), "project_id", "content_group", "content_topic_clusters",
                     "content_topic", "content_topic_ancestor", "topic_size", "total_size")
+
+
+# ------------------------------------------------- samples, layers, descriptions
+
+PROMPT_PARAMETERS = {"large": "topic_label_prompt", "medium": "topic_medium_label_prompt",
+                     "small": "topic_small_label_prompt"}
+
+
+def _sizes_and_inputs(spark: SparkSession, base: str):
+    content = common.content_rows(spark, base)
+    clean = common.clean_assignments(spark, base, content)
+    return content, clean, assignments.hierarchy_sizes(clean)
+
+
+def topic_samples(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
+    """Seeded sample of up to seven chunks per topic with their joined texts."""
+    content, clean, sizes = _sizes_and_inputs(spark, base)
+    return describe.topic_samples(content, clean, sizes, 7, seed)
+
+
+def topic_layers(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
+    """Sample texts rolled up the hierarchy: a coarser topic joins its children's."""
+    content, clean, sizes = _sizes_and_inputs(spark, base)
+    return describe.topic_layers(describe.topic_samples(content, clean, sizes, 7, seed), sizes)
+
+
+def topic_prompts(spark: SparkSession, base: str) -> DataFrame:
+    """Per project, the latest large, medium and small description prompts."""
+    conf = cfg.project_config(read_table(spark, base, "config_params"))
+    names = list(PROMPT_PARAMETERS.values())
+    wide = conf.where(F.col("parameter").isin(names)).groupBy("project_id").pivot(
+        "parameter", names).agg(F.first("value"))
+    return wide.select("project_id", *[F.col(v).alias(k) for k, v in PROMPT_PARAMETERS.items()])
+
+
+def describe_topics(spark: SparkSession, base: str, model=None, seed: int = 42) -> DataFrame:
+    """Large, medium and small descriptions of every topic, rolled up the levels."""
+    content, clean, sizes = _sizes_and_inputs(spark, base)
+    samples = describe.topic_samples(content, clean, sizes, 7, seed)
+    return describe.describe_hierarchy(samples, sizes, topic_prompts(spark, base), model=model)
+
+
+def kmeans_topics(spark: SparkSession, base: str, k: int = 20, seed: int = 1) -> DataFrame:
+    """Flat k-means topics of each import's chunk vectors."""
+    return clustering.kmeans_topics(vectors.clean_vectors(read_table(spark, base, "chunk_vectors")),
+                                    k, seed)
+
+
+def build_topic_hierarchy(spark: SparkSession, base: str, seed: int = 1) -> DataFrame:
+    """Nested topics at levels 20, 60, 180 and 500 of each import's chunk vectors."""
+    return clustering.topic_hierarchy(
+        vectors.clean_vectors(read_table(spark, base, "chunk_vectors")), seed=seed)
+
+
+def embed_contents(spark: SparkSession, base: str, model_factory=None) -> DataFrame:
+    """Dense vector of every content chunk (caller's model, else hashed tf-idf)."""
+    return embed.embed_contents(common.content_rows(spark, base), model_factory)
+
+
+def assemble_clusterings(spark: SparkSession, base: str) -> DataFrame:
+    """Per chunk and level: topic, ancestor, 2-D position and cosine distance to its topic.
+
+    The topic's description vector is stood in for by the mean vector of its
+    chunks; the position is the chunk's place on the import's principal axes.
+    """
+    clean_v = vectors.clean_vectors(read_table(spark, base, "chunk_vectors"))
+    a = assignments.dedupe_assignments(read_table(spark, base, "topic_assignments"))
+    a = a.join(clean_v.select("content_group", "line_no", "line"),
+               ["content_group", "line_no", "line"], "left_semi")
+    pos = vectors.project_2d(clean_v)
+    score = vectors.topic_centroid_cosine(clean_v, a)
+    keys = ["content_group", "line_no", "line"]
+    return (a.join(pos, keys, "left")
+            .join(score.select(*keys, "content_topic_clusters", "dist"),
+                  keys + ["content_topic_clusters"], "left")
+            .select("project_id", *keys, "content_topic_clusters", "content_topic",
+                    "content_topic_ancestor", "v1", "v2", "dist"))
