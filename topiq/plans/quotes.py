@@ -56,3 +56,60 @@ def best_candidate(spark: SparkSession, base: str) -> DataFrame:
 def column_profile(spark: SparkSession, base: str) -> DataFrame:
     """Counts, moments, extremes and exact quartiles of the bar columns."""
     return q.column_profile(read_table(spark, base, "quotes"))
+
+
+# Reference SQL (DuckDB) stating what the quote jobs return.
+_LOADED_CTES_SQL = """
+ok AS (
+  SELECT DISTINCT ticker, try_strptime(date, '%Y-%m-%d')::DATE AS date, open, high, low, close,
+         volume
+  FROM quotes
+  WHERE ticker IS NOT NULL AND trim(ticker) <> ''
+    AND regexp_full_match(date, '\\d{4}-\\d{2}-\\d{2}')
+    AND try_strptime(date, '%Y-%m-%d') IS NOT NULL),
+loaded AS (
+  SELECT * FROM ok WHERE (ticker, date) IN (
+    SELECT (ticker, date) FROM ok GROUP BY ticker, date HAVING count(*) = 1))
+"""
+
+LOAD_QUOTES_SQL = "WITH " + _LOADED_CTES_SQL + "SELECT * FROM loaded"
+
+WATCHLIST_QUOTES_SQL = "WITH " + _LOADED_CTES_SQL + """
+SELECT * FROM loaded WHERE upper(trim(ticker)) IN (
+  SELECT upper(trim(symbol)) FROM watchlist
+  WHERE symbol IS NOT NULL AND trim(symbol) <> '')
+"""
+
+BEST_CANDIDATE_SQL = "WITH " + _LOADED_CTES_SQL + """,
+q AS (SELECT date, ticker, open,
+             least(40000, CAST(100 * floor(5000.0 / open / 100) AS BIGINT)) AS qty
+      FROM loaded WHERE volume > 1000000 AND open > 0)
+SELECT date, ticker, open, qty, 5000.0 - qty * open AS balance FROM (
+  SELECT *, row_number() OVER (PARTITION BY date ORDER BY qty DESC, ticker) AS rn
+  FROM q WHERE qty > 0) WHERE rn = 1
+"""
+
+QUOTE_PERIODS_SQL = "WITH " + _LOADED_CTES_SQL + """,
+m AS (SELECT strftime(date, '%Y-%m') AS month, min(date) AS lo, max(date) AS hi
+      FROM loaded GROUP BY 1),
+r AS (SELECT *, row_number() OVER (ORDER BY month) AS i,
+             lead(month, 3) OVER (ORDER BY month) AS "end" FROM m)
+SELECT CAST(a.i AS INTEGER) AS period_no, a.month AS start, a."end",
+       min(b.lo) AS first_day, max(b.hi) AS last_day
+FROM r a JOIN r b ON b.month >= a.month AND b.month < a."end"
+WHERE a."end" IS NOT NULL GROUP BY ALL
+"""
+
+COLUMN_PROFILE_SQL = """
+WITH long AS (
+  SELECT 'open' AS column_name, CAST(open AS DOUBLE) AS v FROM quotes
+  UNION ALL SELECT 'high', CAST(high AS DOUBLE) FROM quotes
+  UNION ALL SELECT 'low', CAST(low AS DOUBLE) FROM quotes
+  UNION ALL SELECT 'close', CAST(close AS DOUBLE) FROM quotes
+  UNION ALL SELECT 'volume', CAST(volume AS DOUBLE) FROM quotes)
+SELECT column_name, count(v) AS n, count(*) FILTER (WHERE v IS NULL) AS nulls, avg(v) AS mean,
+       stddev_samp(v) AS stddev, min(v) AS min,
+       quantile_disc(v, 0.25) AS q25, quantile_disc(v, 0.5) AS q50,
+       quantile_disc(v, 0.75) AS q75, max(v) AS max
+FROM long GROUP BY column_name
+"""

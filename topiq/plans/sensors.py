@@ -42,3 +42,29 @@ def hourly_forecast(spark: SparkSession, base: str) -> DataFrame:
     filled = reading_hourly_filled(spark, base)
     return forecast.ar_forecast(filled, ["series_id"], "hour", "value", p=5, h=10,
                                 step="hour").withColumnRenamed("day", "hour")
+
+
+# Reference SQL (DuckDB) stating what the sensor jobs return.
+_LATEST_CTES_SQL = """
+latest AS (
+  SELECT series_id, ts, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY series_id, ts
+                                 ORDER BY received_at DESC, value DESC NULLS LAST) AS rn
+    FROM readings) WHERE rn = 1)
+"""
+
+READING_HOURLY_MEAN_SQL = "WITH " + _LATEST_CTES_SQL + """
+SELECT series_id, date_trunc('hour', ts) AS hour, avg(value) AS mean, count(*) AS n,
+       count(*) FILTER (WHERE value IS NULL) AS n_null
+FROM latest GROUP BY ALL
+"""
+
+READING_DAILY_MEAN_SQL = "WITH " + _LATEST_CTES_SQL + """,
+rng AS (SELECT min(CAST(ts AS DATE)) AS lo, max(CAST(ts AS DATE)) AS hi FROM latest),
+grid AS (SELECT s.series_id, CAST(g.d AS DATE) AS day
+         FROM (SELECT DISTINCT series_id FROM latest) s, rng,
+              LATERAL (SELECT unnest(generate_series(rng.lo, rng.hi, INTERVAL 1 DAY)) AS d) g),
+m AS (SELECT series_id, CAST(ts AS DATE) AS day, avg(value) AS m FROM latest GROUP BY ALL)
+SELECT g.series_id, g.day, COALESCE(m.m, 0.0) AS mean, m.m IS NOT NULL AS has_data
+FROM grid g LEFT JOIN m USING (series_id, day)
+"""

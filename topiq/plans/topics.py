@@ -116,3 +116,28 @@ def assemble_clusterings(spark: SparkSession, base: str) -> DataFrame:
                   keys + ["content_topic_clusters"], "left")
             .select("project_id", *keys, "content_topic_clusters", "content_topic",
                     "content_topic_ancestor", "v1", "v2", "dist"))
+
+
+# Reference SQL (DuckDB) stating what the size job returns.
+TOPIC_HIERARCHY_SIZES_SQL = "WITH " + common.CHUNKS_CTES_SQL + """,
+anc AS (
+  SELECT content_group, content_topic_clusters, content_topic, content_topic_ancestor,
+         count(*) AS n
+  FROM clean GROUP BY ALL),
+t AS (
+  SELECT content_group, content_topic_clusters, content_topic, sum(n) AS topic_size,
+         arg_max(content_topic_ancestor, CAST(n AS BIGINT) * 1000000 - content_topic_ancestor)
+           FILTER (WHERE content_topic_ancestor IS NOT NULL) AS content_topic_ancestor
+  FROM anc GROUP BY ALL),
+lv AS (SELECT content_group, content_topic_clusters, sum(topic_size) AS level_rows
+       FROM t GROUP BY ALL),
+tot AS (SELECT content_group, level_rows AS total_size FROM (
+          SELECT *, row_number() OVER (PARTITION BY content_group
+                                       ORDER BY content_topic_clusters) AS rn FROM lv)
+        WHERE rn = 1),
+proj AS (SELECT DISTINCT content_group, project_id FROM chunks)
+SELECT p.project_id, t.content_group, t.content_topic_clusters, t.content_topic,
+       t.content_topic_ancestor, t.topic_size, lv.level_rows, tot.total_size
+FROM t JOIN lv USING (content_group, content_topic_clusters)
+JOIN tot USING (content_group) JOIN proj p USING (content_group)
+"""
