@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -60,19 +61,25 @@ def replace_scopes(spark: SparkSession, df: DataFrame, table: str,
     ensure_table(spark, table, df, scope_cols, location)
     target_cols = [f.name for f in spark.table(table).schema.fields]
     ordered = df.select(*target_cols)
-    (ordered.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .insertInto(table))
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        ordered.write.mode("overwrite").insertInto(table)
+    finally:
+        spark.conf.set(key, before)
     if scopes is None:
         return
     present = df.select(*scope_cols).distinct()
     empty = scopes.select(*scope_cols).distinct().join(present, scope_cols, "left_anti")
-    data_cols = [c for c in target_cols if c not in scope_cols]
+    data_fields = [f for f in spark.table(table).schema.fields if f.name not in scope_cols]
+    view = f"_empty_{abs(hash(table))}"
+    spark.createDataFrame([], StructType(data_fields)).createOrReplaceTempView(view)
+    sel = ", ".join(f"`{f.name}`" for f in data_fields)
     for row in empty.toLocalIterator():
         spec = ", ".join(f"`{c}`={_quote(row[c])}" for c in scope_cols)
-        sel = ", ".join(f"`{c}`" for c in data_cols)
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) "
-                  f"SELECT {sel} FROM {table} WHERE false")
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT {sel} FROM {view}")
+    spark.catalog.dropTempView(view)
 
 
 def write_panel(df: DataFrame, path: str, fmt: str = "parquet",
