@@ -52,3 +52,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A path for an intermediate written table under the checkpoint folder."""
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base, name)
+
+
+def checkpointed(df):
+    """``df`` written once to the checkpoint folder and read back.
+
+    Used where one intermediate feeds several branches of a plan: it is
+    computed once, and its lineage is cut so a lost executor re-reads it
+    rather than recomputing everything before it.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+        ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
