@@ -64,3 +64,15 @@ def checkpointed(df):
     if df.sparkSession.sparkContext.getCheckpointDir() is None:
         ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df, *cols):
+    """``df`` hash-partitioned on ``cols`` into the session's shuffle partition count.
+
+    Used before Python-heavy groups.  Adaptive execution merges shuffle
+    partitions by bytes, and a few small input rows (a series of daily counts)
+    may stand for much CPU work, so the layout is fixed by count instead; the
+    grouping that follows reuses it without another shuffle.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *cols)
