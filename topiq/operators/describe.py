@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from topiq.functions.text import word_terms
 from topiq.operators.assignments import KEY, LEVEL
+from topiq.session import checkpointed
 
 TOPIC = ["content_group", LEVEL, "content_topic"]
 JOINER = " . "
@@ -59,9 +60,11 @@ def roll_up(leaf: DataFrame, sizes: DataFrame, levels: Sequence[int], text_col:
     levels = sorted(levels, reverse=True)
     s = sizes.select("project_id", *TOPIC, "content_topic_ancestor", "topic_size")
     finest = levels[0]
-    cur = (s.where(F.col(LEVEL) == finest)
-           .join(leaf.select(*TOPIC, text_col), TOPIC)
-           .withColumn("n_parts", F.lit(1)))
+    # each finished level is written once: the next level and the final union
+    # both read it, so nothing finer is recomputed per coarser level
+    cur = checkpointed(s.where(F.col(LEVEL) == finest)
+                       .join(leaf.select(*TOPIC, text_col), TOPIC)
+                       .withColumn("n_parts", F.lit(1)))
     out = [cur]
     for lvl in levels[1:]:
         kids = (cur.groupBy("content_group", F.col("content_topic_ancestor").alias("content_topic"))
@@ -78,6 +81,7 @@ def roll_up(leaf: DataFrame, sizes: DataFrame, levels: Sequence[int], text_col:
                            F.col("_own")).alias(text_col),
                        F.coalesce(F.col("_np"), F.lit(1)).cast("int").alias("n_parts"))
                .where(F.col(text_col).isNotNull()))
+        nxt = checkpointed(nxt)
         out.append(nxt)
         cur = nxt
     res = out[0]
@@ -161,8 +165,10 @@ def describe_hierarchy(samples: DataFrame, sizes: DataFrame, prompts: DataFrame
             return extractive_descriptions(x)
         return model_descriptions(x, model, [F.col("large"), F.col("medium"), F.col("small")])
 
-    cur = describe(cur_in.where(F.col(LEVEL) == levels[0])).join(
-        s.select(*TOPIC, "content_topic_ancestor"), TOPIC)
+    # each described level is written once (a model runs once per topic):
+    # the next level and the final union both read it
+    cur = checkpointed(describe(cur_in.where(F.col(LEVEL) == levels[0])).join(
+        s.select(*TOPIC, "content_topic_ancestor"), TOPIC))
     out = [cur]
     for lvl in levels[1:]:
         kids = (cur.groupBy("project_id", "content_group",
@@ -174,7 +180,7 @@ def describe_hierarchy(samples: DataFrame, sizes: DataFrame, prompts: DataFrame
                         "small", F.concat_ws(JOINER, F.transform("_k", lambda k: k["description"]))
                         .alias("text"))
                 .withColumn(LEVEL, F.lit(lvl)))
-        cur = describe(kids).join(s.select(*TOPIC, "content_topic_ancestor"), TOPIC)
+        cur = checkpointed(describe(kids).join(s.select(*TOPIC, "content_topic_ancestor"), TOPIC))
         out.append(cur)
     res = out[0]
     for o in out[1:]:
