@@ -121,3 +121,28 @@ def test_replace_scopes_is_idempotent_and_clears_empty_scopes(spark):
                    scopes.where(F.col("content_group") == "b"))
     assert sorted(r["x"] for r in spark.table(table).collect()) == [1, 2]
     spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def test_kmeans_buckets_split_groups_without_changing_results(small_clean):
+    pts = (small_clean.groupBy("content_group", "v").agg(F.count(F.lit(1)).cast("double").alias("w"))
+           .withColumn("pid", F.xxhash64("v")))
+    # no Lloyd step: start centres and the nearest-centre pick alone
+    one, _ = clustering.kmeans_groups(pts, ["content_group"], 6, seed=5, max_iter=0, n_init=2)
+    many, _ = clustering.kmeans_groups(pts, ["content_group"], 6, seed=5, max_iter=0, n_init=2,
+                                       bucket_rows=30)
+    key = lambda r: (r["content_group"], r["pid"])
+    a = {key(r): (r["label"], r["d2"]) for r in one.collect()}
+    b = {key(r): (r["label"], r["d2"]) for r in many.collect()}
+    assert a.keys() == b.keys()
+    assert all(a[k][0] == b[k][0] and abs(a[k][1] - b[k][1]) < 1e-9 for k in a)
+    # after some steps every point sits with its nearest returned centre
+    res, cent = clustering.kmeans_groups(pts, ["content_group"], 6, seed=5, max_iter=4,
+                                         n_init=1, bucket_rows=30)
+    centres = {}
+    for r in cent.collect():
+        centres.setdefault(r["content_group"], {})[r["label"]] = np.array(r["c"])
+    vec = {key(r): np.array(r["v"]) for r in pts.collect()}
+    for r in res.collect():
+        d = {l: float(((vec[key(r)] - c) ** 2).sum()) for l, c in centres[r["content_group"]].items()}
+        assert r["label"] in d and d[r["label"]] <= min(d.values()) + 1e-9
+        assert abs(r["d2"] - d[r["label"]]) < 1e-9
