@@ -7,9 +7,10 @@ average, the weighted Jaccard similarity of the bags.  Bags that agree in a
 whole band of components are compared exactly, and linked texts form groups.
 
 Within a band's bucket all texts are first compared with one of them only.
-What that links needs no more comparing among itself; the remaining pairs, of
-texts that are still apart, are compared in a second round.  So a bucket of n
-copies costs n comparisons, and no link between texts of a bucket is lost.
+What that links needs no more comparing among itself.  Buckets whose texts are
+still apart then go through a second round, which compares the rest of their
+pairs in blocks of bounded size and gives only the links that join groups.  So a
+bucket of n copies costs n comparisons, and no group is missed.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 26, 5  # misses 3 in 100,000 pairs of similarity 0.8
 COMPONENTS = BANDS * BAND_ROWS
+BLOCK = 500  # texts of a bucket that are compared with as many others in one task
 SPARE_POINTS = 4.0  # so many times COMPONENTS points more than the fewest that may fill a signature
 
 _WORD = np.array([chr(code).isalnum() for code in range(0x110000)])
@@ -183,6 +185,47 @@ def _similar(pairs: DataFrame, bags: DataFrame) -> DataFrame:
         both >= SIMILARITY * (F.size("bag_a") + F.size("bag_b") - both)).select("a", "b")
 
 
+def _joining_links(texts: pa.Table) -> pa.Table:
+    """Links between texts (doc_id, label, bag) of different labels that join their groups."""
+    ids, labels = (texts.column(name).to_numpy().copy() for name in ("doc_id", "label"))
+    bags = texts.column("bag").combine_chunks()
+    sizes = bags.value_lengths().to_numpy()
+    starts = np.cumsum(sizes) - sizes
+    names, members = np.unique(bags.flatten().to_numpy(), return_inverse=True)
+    own, links = np.zeros(len(names), np.int32), []
+    for i in range(len(ids) - 1):
+        rest = slice(i + 1, None)
+        if (labels[rest] == labels[i]).all():
+            continue
+        bag = members[starts[i]:starts[i + 1]]
+        own[bag] = 1
+        both = np.add.reduceat(own[members[starts[i + 1]:]], starts[rest] - starts[i + 1])
+        own[bag] = 0
+        for j in np.flatnonzero(both >= SIMILARITY * (sizes[i] + sizes[rest] - both)) + i + 1:
+            if labels[j] != labels[i]:
+                links.append((ids[i], ids[j]))
+                labels[labels == labels[j]] = labels[i]
+    a, b = zip(*links, strict=True) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _second_links(apart: DataFrame, bags: DataFrame) -> DataFrame:
+    """Links between texts that share a band (band, doc_id, label) but no label yet."""
+    mixed = apart.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"),
+                                      F.count("*").alias("n")).filter("low < high")
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    placed = apart.join(mixed.select("band", blocks.alias("blocks")), "band").withColumn(
+        "block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    # Every two blocks of a bucket meet in one task.
+    other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
+        F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block"))))
+    placed = placed.withColumn("other", other).select(
+        "band", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"),
+        "doc_id", "label")
+    return placed.join(bags, "doc_id").groupBy("band", "one", "two").applyInArrow(
+        _joining_links, "a long, b long")
+
+
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id",
                           text_column: str = "text") -> DataFrame:
     """``doc_id``, ``group_id`` and ``kept`` of every row of ``docs``.
@@ -204,25 +247,24 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id",
         F.when(F.col("first_id") == F.col("doc_id"), F.col("bands")).alias("bands")))
 
     entries = members.select("doc_id", F.explode("bands").alias("band"))
-    shared = entries.groupBy("band").agg(F.count("*").alias("n"), F.min("doc_id").alias("lead"))
-    entries = checkpointed(entries.join(shared.filter("n > 1").drop("n"), "band"))
+    sizes = entries.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
+    entries = checkpointed(entries.join(sizes, "band"))
+    # The text that meets most others is the likeliest to be close to all of them.
+    met = entries.groupBy("doc_id").agg(F.sum("n").alias("met"))
+    leads = entries.join(met, "doc_id").groupBy("band").agg(
+        F.max(F.struct("met", -F.col("doc_id"))).alias("lead"))
+    entries = checkpointed(entries.join(leads, "band").select(
+        "band", "doc_id", (-F.col("lead.col2")).alias("lead")))
     wanted = entries.select("doc_id").distinct()
     bags = checkpointed(texts.join(wanted.hint("shuffle_hash"), "doc_id", "leftsemi").mapInArrow(
         _bags, "doc_id long, bag array<int>"))
 
-    first = checkpointed(entries.filter("doc_id > lead").select(
-        F.col("lead").alias("a"), F.col("doc_id").alias("b")).distinct())
+    first = checkpointed(entries.filter("doc_id <> lead").select(
+        F.least("lead", "doc_id").alias("a"), F.greatest("lead", "doc_id").alias("b")).distinct())
     labels = components(_similar(first, bags))
     apart = checkpointed(entries.join(labels, entries["doc_id"] == labels["id"], "left").select(
         "band", "doc_id", F.coalesce("label", "doc_id").alias("label")))
-    mixed = apart.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-    apart = apart.join(mixed.filter("low < high").select("band"), "band")
-    left, right = apart.alias("left"), apart.alias("right")
-    second = left.join(right, (F.col("left.band") == F.col("right.band"))
-                       & (F.col("left.label") < F.col("right.label"))).select(
-        F.least("left.doc_id", "right.doc_id").alias("a"),
-        F.greatest("left.doc_id", "right.doc_id").alias("b")).distinct()
-    second = _similar(second.join(first, ["a", "b"], "leftanti"), bags)
+    second = _second_links(apart, bags)
 
     # Groups of the first round are joined by the links of the second.
     own = labels.filter("id > label").select(F.col("label").alias("a"), F.col("id").alias("b"))
