@@ -134,3 +134,25 @@ def test_project_config_fold(spark):
     assert out["lst"]["value"] == "[]" and out["lst"]["value_is_json"] is True
     assert out["only"]["value"] is None and out["only"]["value_is_json"] is None
     assert out["a"]["items"] == [] and out[" A"]["value_is_json"] is True
+
+
+def test_short_mappings_leave_columns_null(spark):
+    mappings = {"one": [{"type": "text", "input": "text"}],
+                "two": [{"type": "text", "input": "text"}, {"type": "id", "input": "original_id"}]}
+    rows = [(i, name, "p", json.dumps({"format": {"delimiter": ";"}, "mapping": mapping}),
+             dt.datetime(2024, 1, 1)) for i, (name, mapping) in enumerate(mappings.items())]
+    found = {r.import_id: r for r in cfg.resolve_import_config(spark.createDataFrame(
+        rows, "attachment_id long, import_id string, project_id string, params string, "
+              "created_at timestamp")).collect()}
+    assert found["one"].text_column == "text" and found["one"].original_id_column is None
+    assert found["two"].original_id_column == "original_id"
+
+
+def test_only_whole_json_texts_count_as_json(spark):
+    values = {"5": True, "[1, 2]": True, "null": True, "5 abc": False, "[] x": False, "1,2": False,
+              "": False, "deux": False}
+    rows = [(i, "p", value, None, None, value) for i, value in enumerate(values)]
+    found = cfg.project_config(spark.createDataFrame(
+        rows, "param_id long, project_id string, parameter string, key string, idx int, "
+              "value string")).collect()
+    assert {r.parameter: r.value_is_json for r in found} == values

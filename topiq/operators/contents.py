@@ -84,7 +84,7 @@ def chunk_posts(posts: DataFrame, width: int = CHUNK_WIDTH,
 
 def _dimension(k: int) -> Column:
     """Value of dimension ``k``: mapping entry k+1, read as a day for 'date' entries."""
-    entry = F.col("mapping")[k + 1]
+    entry = F.get("mapping", F.lit(k + 1))
     raw = _pick(entry["input"])
     return (F.when(entry.isNull(), F.lit(None).cast("string"))
             .when(entry["type"] == "date", day_text(raw, entry["format"]))

@@ -47,8 +47,9 @@ def resolve_import_config(attachments: DataFrame) -> DataFrame:
                  F.when(F.col("valid"), order)).alias("w"),
         F.max_by("project_id", order).alias("latest_project")))
     m = F.col("w.p.mapping")
-    date_entry = F.filter(m, lambda e: e["type"] == "date")[0]
-    orig = m[1]["input"]
+    date_entry = F.filter(m, lambda e: e["type"] == "date")
+    date_entry = F.get(date_entry, F.lit(0))
+    orig = F.get(m, F.lit(1))["input"]
     return best.select(
         "import_id",
         F.coalesce(F.col("w.project_id"), F.col("latest_project")).alias("project_id"),
@@ -57,7 +58,7 @@ def resolve_import_config(attachments: DataFrame) -> DataFrame:
         F.col("w.p.format.quote").alias("quote"),
         F.col("w.p.format.escape").alias("escape"),
         F.col("w.p.format.encoding").alias("encoding"),
-        m[0]["input"].alias("text_column"),
+        F.get(m, F.lit(0))["input"].alias("text_column"),
         F.when(orig != "", orig).alias("original_id_column"),
         date_entry["input"].alias("date_column"),
         date_entry["format"].alias("date_pattern"),
@@ -86,8 +87,11 @@ def project_config(params: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(item)).alias("raw_items"))
     return g.select(
         "project_id", "parameter", "value",
+        # The parser stops after the first value, so the text must also fit inside others.
         F.when(F.col("value").isNotNull(),
-               F.expr("try_parse_json(value)").isNotNull()).alias("value_is_json"),
+               F.try_parse_json(F.concat(F.lit('{"v":'), "value", F.lit("}"))).isNotNull()
+               & F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]"))).isNotNull())
+        .alias("value_is_json"),
         F.transform("raw_items", lambda x: F.struct(
             x["key"].alias("key"), x["idx"].alias("idx"), x["value"].alias("value")))
         .alias("items"),
