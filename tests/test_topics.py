@@ -20,7 +20,7 @@ def small_clean(spark, small_dir):
 
 
 def test_kmeans_assigns_nearest_centre(small_clean):
-    rows = clustering.kmeans_topics(small_clean, k=5, seed=3, max_iter=10, n_init=2).collect()
+    rows = clustering.kmeans_topics(small_clean, k=5, seed=3).collect()
     vecs = {(r["content_group"], r["line_no"], r["line"]): np.array(r["v"])
             for r in small_clean.collect()}
     groups = {}
@@ -42,7 +42,7 @@ def test_kmeans_assigns_nearest_centre(small_clean):
 
 def test_hierarchy_is_nested(small_clean):
     levels = (3, 6, 12)
-    rows = clustering.topic_hierarchy(small_clean, levels, seed=2, max_iter=6, n_init=1).collect()
+    rows = clustering.topic_hierarchy(small_clean, levels, seed=2).collect()
     lab = {}
     for r in rows:
         lab.setdefault((r["content_group"], r["line_no"], r["line"]), {})[
@@ -123,26 +123,83 @@ def test_replace_scopes_is_idempotent_and_clears_empty_scopes(spark):
     spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
-def test_kmeans_buckets_split_groups_without_changing_results(small_clean):
+def _best_sse(p, k, runs=10):
+    """Least sum of squared distances of several plain k-means runs."""
+    best = np.inf
+    for seed in range(runs):
+        rng = np.random.default_rng(seed)
+        c = [p[rng.integers(len(p))]]
+        while len(c) < k:
+            near = np.min([((p - x) ** 2).sum(1) for x in c], axis=0)
+            c.append(p[rng.choice(len(p), p=near / near.sum())])
+        c = np.array(c)
+        for _ in range(50):
+            d = ((p[:, None] - c[None]) ** 2).sum(2)
+            label = d.argmin(1)
+            c = np.array([p[label == j].mean(0) if (label == j).any() else c[j] for j in range(k)])
+        best = min(best, d.min(1).sum())
+    return best
+
+
+def _sse(p, label):
+    return sum(((p[label == j] - p[label == j].mean(0)) ** 2).sum() for j in np.unique(label))
+
+
+def _quality(rows, vecs, level=lambda r: 20, least=3):
+    """Sum of squares over the best one, for every (import, level) with spare chunks."""
+    groups = {}
+    for r in rows:
+        groups.setdefault((r["content_group"], level(r)), []).append(r)
+    ratios = {}
+    for (g, k), rs in sorted(groups.items()):
+        p = np.array([vecs[g, r["line_no"], r["line"]] for r in rs])
+        label = np.array([r["content_topic"] for r in rs])
+        assert len(set(label)) == min(k, len(np.unique(p, axis=0)))
+        if len(p) > 1.2 * k and sum(1 for x in ratios if x[1] == k) < least:
+            ratios[g, k] = _sse(p, label) / _best_sse(p, k)
+    return ratios
+
+
+def test_topics_are_as_tight_as_the_best_kmeans(spark, sf_dir):
+    clean = vectors.clean_vectors(read_table(spark, sf_dir, "chunk_vectors")).cache()
+    vecs = {(r["content_group"], r["line_no"], r["line"]): np.array(r["v"])
+            for r in clean.collect()}
+    flat = _quality(clustering.kmeans_topics(clean).collect(), vecs, least=20)
+    assert len(flat) == 20 and max(flat.values()) < 1.1
+    unit = {key: v / np.linalg.norm(v) for key, v in vecs.items()}
+    nested = _quality(clustering.topic_hierarchy(clean).collect(), unit,
+                      lambda r: r["content_topic_clusters"])
+    assert {k for _, k in nested} == {20, 60, 180} and max(nested.values()) < 1.1
+
+
+def test_kmeans_of_split_groups_settles(small_clean):
     pts = (small_clean.groupBy("content_group", "v").agg(F.count(F.lit(1)).cast("double").alias("w"))
-           .withColumn("pid", F.xxhash64("v")))
-    # no Lloyd step: start centres and the nearest-centre pick alone
-    one, _ = clustering.kmeans_groups(pts, ["content_group"], 6, seed=5, max_iter=0, n_init=2)
-    many, _ = clustering.kmeans_groups(pts, ["content_group"], 6, seed=5, max_iter=0, n_init=2,
-                                       bucket_rows=30)
+           .withColumn("pid", F.xxhash64("v"))
+           .withColumn("content_group", F.lit("all")).dropDuplicates(["pid"]))
     key = lambda r: (r["content_group"], r["pid"])
-    a = {key(r): (r["label"], r["d2"]) for r in one.collect()}
-    b = {key(r): (r["label"], r["d2"]) for r in many.collect()}
-    assert a.keys() == b.keys()
-    assert all(a[k][0] == b[k][0] and abs(a[k][1] - b[k][1]) < 1e-9 for k in a)
-    # after some steps every point sits with its nearest returned centre
-    res, cent = clustering.kmeans_groups(pts, ["content_group"], 6, seed=5, max_iter=4,
-                                         n_init=1, bucket_rows=30)
-    centres = {}
-    for r in cent.collect():
-        centres.setdefault(r["content_group"], {})[r["label"]] = np.array(r["c"])
-    vec = {key(r): np.array(r["v"]) for r in pts.collect()}
-    for r in res.collect():
-        d = {l: float(((vec[key(r)] - c) ** 2).sum()) for l, c in centres[r["content_group"]].items()}
-        assert r["label"] in d and d[r["label"]] <= min(d.values()) + 1e-9
-        assert abs(r["d2"] - d[r["label"]]) < 1e-9
+    vec = {key(r): (np.array(r["v"]), r["w"]) for r in pts.collect()}
+    total = {}
+    for rows in (20000, 30):
+        res, cent = clustering.kmeans_groups(pts, ["content_group"], 6, seed=5, bucket_rows=rows)
+        centres = {r["label"]: np.array(r["c"]) for r in cent.collect()}
+        found = res.collect()
+        assert len(centres) == 6 and {key(r) for r in found} == vec.keys()
+        for r in found:
+            d = {l: float(((vec[key(r)][0] - c) ** 2).sum()) for l, c in centres.items()}
+            assert d[r["label"]] <= min(d.values()) + 1e-9
+            assert abs(r["d2"] - d[r["label"]]) < 1e-9
+        for l, c in centres.items():
+            mine = [vec[key(r)] for r in found if r["label"] == l]
+            mean = sum(v * w for v, w in mine) / sum(w for _, w in mine)
+            assert np.abs(mean - c).max() < 1e-6
+        total[rows] = sum(r["d2"] * vec[key(r)][1] for r in found)
+    assert total[30] < 1.1 * total[20000]
+
+
+def test_an_emptied_label_takes_the_farthest_point(spark):
+    cent = spark.createDataFrame([("g", 0, [0.0], True), ("g", 1, [9.0], True)],
+                                 "content_group string, label int, c array<double>, moving boolean")
+    part = spark.createDataFrame([("g", 0, 2.0, [2.0]), ("g", -1, 4.0, [3.0])],
+                                 "content_group string, label int, sw double, swv array<double>")
+    got = {r["label"]: r["c"] for r in clustering._moved(cent, part, ["content_group"]).collect()}
+    assert got == {0: [1.0], 1: [3.0]}
