@@ -156,3 +156,23 @@ def test_only_whole_json_texts_count_as_json(spark):
         rows, "param_id long, project_id string, parameter string, key string, idx int, "
               "value string")).collect()
     assert {r.parameter: r.value_is_json for r in found} == values
+
+
+def test_every_mapped_dimension_and_any_column_name_is_read(spark):
+    # made-up export with its own column names and five dimensions
+    names = ["body", "ref", "who", "when", "tongue", "city", "device"]
+    mapping = [{"type": "date" if n == "when" else "text", "input": n, "format": "yyyy-MM-dd"}
+               for n in names]
+    params = json.dumps({"format": {"delimiter": ","}, "mapping": mapping})
+    lost = json.dumps({"format": {"delimiter": ","}, "mapping": [{"type": "text", "input": "none"}]})
+    config = cfg.resolve_import_config(spark.createDataFrame(
+        [(1, "imp", "p", params, T0), (2, "lost", "p", lost, T0)], ATT_COLS))
+    posts = spark.createDataFrame(
+        [("p", i, 1, "hello", "r1", "ann", "2024-05-01", "en", "Rome", "phone")
+         for i in ("imp", "lost")],
+        "project_id string, import_id string, line_no bigint, " + " string, ".join(names) + " string")
+    row, = contents.content_chunks(posts, config).collect()
+    assert (row["content"], row["original_id"]) == ("hello", "r1")
+    assert [row[f"dim_{k}"] for k in range(1, 6)] == ["ann", "2024-05-01", "en", "Rome", "phone"]
+    assert contents.dimension_values(contents.content_chunks(posts, config)).count() == 5
+    assert [r["import_id"] for r in contents.unreadable_imports(posts, config).collect()] == ["lost"]

@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from topiq.functions.dates import day_text, parse_day
 from topiq.functions.text import CHUNK_WIDTH, chunk_pieces
 
-# Columns of a post row that a configuration may name.
-POST_COLUMNS = ("text", "original_id", "author", "posted_at", "lang")
-N_DIMENSIONS = 3
+# Dimension columns a content table has even when fewer are mapped.
+LEAST_DIMENSIONS = 3
 
 
 def dedupe_posts(posts: DataFrame) -> DataFrame:
@@ -25,13 +24,16 @@ def dedupe_posts(posts: DataFrame) -> DataFrame:
     return posts.dropDuplicates(["import_id", "line_no"])
 
 
-def _pick(name: Column, columns=POST_COLUMNS) -> Column:
-    """The value of the post column whose name is in ``name``."""
-    expr = None
-    for c in columns:
-        expr = (F.when(name == c, F.col(c)) if expr is None
-                else expr.when(name == c, F.col(c)))
-    return expr
+def _pick(name: Column, columns: list[str]) -> Column:
+    """The text of the post column whose name is in ``name``; null if there is none."""
+    return F.coalesce(*[F.when(name == c, F.col(c).cast("string")) for c in columns])
+
+
+def unreadable_imports(posts: DataFrame, config: DataFrame) -> DataFrame:
+    """Configured imports whose text column the posts lack, so that they give no content."""
+    return (config.where("attachment_id is not null")
+            .where(~F.coalesce(F.col("text_column").isin(posts.columns), F.lit(False)))
+            .select("import_id", "project_id", "text_column"))
 
 
 def with_config(posts: DataFrame, config: DataFrame) -> DataFrame:
@@ -55,7 +57,7 @@ def dated_lines(posts: DataFrame, config: DataFrame) -> DataFrame:
     status: 'null' (missing or ''), 'no_config', 'invalid', 'ok'.
     """
     p = with_config(dedupe_posts(posts), config)
-    raw = F.coalesce(_pick(F.col("date_column")), F.col("posted_at"))
+    raw = F.coalesce(_pick(F.col("date_column"), posts.columns), F.col("posted_at"))
     day = parse_day(raw, F.col("date_pattern"))
     status = (F.when(raw.isNull() | (raw == ""), "null")
               .when(~F.col("has_config"), "no_config")
@@ -82,29 +84,34 @@ def chunk_posts(posts: DataFrame, width: int = CHUNK_WIDTH,
                     F.length("content").cast("int").alias("n_chars")))
 
 
-def _dimension(k: int) -> Column:
+def _dimension(k: int, columns: list[str]) -> Column:
     """Value of dimension ``k``: mapping entry k+1, read as a day for 'date' entries."""
     entry = F.get("mapping", F.lit(k + 1))
-    raw = _pick(entry["input"])
+    raw = _pick(entry["input"], columns)
     return (F.when(entry.isNull(), F.lit(None).cast("string"))
             .when(entry["type"] == "date", day_text(raw, entry["format"]))
             .otherwise(raw))
 
 
 def content_chunks(posts: DataFrame, config: DataFrame,
-                   width: int = CHUNK_WIDTH, n_dimensions: int = N_DIMENSIONS) -> DataFrame:
+                   width: int = CHUNK_WIDTH, n_dimensions: int | None = None) -> DataFrame:
     """Normalised content chunks of every import with a valid configuration.
 
+    Without ``n_dimensions`` there are as many dimension columns as the longest
+    mapping names, three at least.
+
     Columns: project_id, content_group, line_no, line, original_id, content,
     dim_1..dim_n.  original_id is the mapped column when the configuration maps
     one (null and '' kept), else the line number as text.
     """
+    if n_dimensions is None:
+        n_dimensions = max(config.agg(F.max("n_dimensions")).first()[0] or 0, LEAST_DIMENSIONS)
     p = with_config(dedupe_posts(posts), config).where("has_config")
-    text = _pick(F.col("text_column"))
+    text = _pick(F.col("text_column"), posts.columns)
     orig = F.when(F.col("original_id_column").isNotNull(),
-                  _pick(F.col("original_id_column"))).otherwise(
+                  _pick(F.col("original_id_column"), posts.columns)).otherwise(
         F.col("line_no").cast("string"))
-    dims = [_dimension(k).alias(f"dim_{k}") for k in range(1, n_dimensions + 1)]
+    dims = [_dimension(k, posts.columns).alias(f"dim_{k}") for k in range(1, n_dimensions + 1)]
     staged = p.select(
         "project_id", F.col("import_id").alias("content_group"), "line_no",
         orig.alias("original_id"), chunk_pieces(text, width).alias("_pieces"), *dims)
@@ -121,10 +128,15 @@ def chunk_keys(contents: DataFrame) -> DataFrame:
     return contents.select("project_id", "content_group", "line_no", "line")
 
 
-def long_dimensions(contents: DataFrame, n_dimensions: int = N_DIMENSIONS) -> DataFrame:
+def dimension_numbers(contents: DataFrame) -> list[int]:
+    """Numbers k of the columns dim_k."""
+    return sorted(int(c[4:]) for c in contents.columns if c.startswith("dim_"))
+
+
+def long_dimensions(contents: DataFrame) -> DataFrame:
     """One row per (chunk, dimension) with a non-null value."""
     arr = F.array(*[F.struct(F.lit(k).alias("dimension"), F.col(f"dim_{k}").alias("value"))
-                    for k in range(1, n_dimensions + 1)])
+                    for k in dimension_numbers(contents)])
     return (contents.select("project_id", "content_group", "line_no", "line",
                             F.inline(arr))
             .where(F.col("value").isNotNull()))
@@ -135,13 +147,13 @@ def dimension_id(value: Column) -> Column:
     return F.sha1(value.cast("binary"))
 
 
-def dimension_values(contents: DataFrame, n_dimensions: int = N_DIMENSIONS) -> DataFrame:
+def dimension_values(contents: DataFrame) -> DataFrame:
     """Distinct non-null dimension values per import with key and chunk count.
 
     The aggregate is partial per task before the shuffle, so a hot value (a
     bot account writing a tenth of all posts) is pre-summed on the map side.
     """
-    return (long_dimensions(contents, n_dimensions)
+    return (long_dimensions(contents)
             .groupBy("project_id", "content_group", "dimension", "value")
             .agg(F.count(F.lit(1)).alias("count"))
             .select("project_id", "content_group", F.col("dimension").cast("int"),
