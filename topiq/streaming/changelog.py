@@ -28,7 +28,7 @@ def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame]
 
 def compact(spark: SparkSession, path: str, keys: Sequence[str], keep: str = "last") -> DataFrame:
     """The current rows: one per key, from the latest (or first) batch holding it."""
-    log = spark.read.parquet(path)
+    log = spark.read.option("mergeSchema", True).parquet(path)
     cols = [c for c in log.columns if c != "batch_id"]
     order = F.col("batch_id") if keep == "last" else -F.col("batch_id")
     pick = F.max_by(F.struct(*[c for c in cols if c not in keys]), order)

@@ -1,77 +1,56 @@
 """Hourly sensor means maintained from a stream of readings in arrival order.
 
-State is kept per (series_id, hour) by ``applyInPandasWithState``: the hour's
-readings as (ts -> received_at, value), the latest correction of each reading
-winning.  Whenever new readings for an hour arrive, the hour's mean is
-recomputed from its state and emitted, so late readings and corrections update
-the hour's row.  Hours are evicted once the event-time watermark (the latest
-reading time minus ``allowed_lateness``) has passed them; readings are
-promised to arrive within two days, and the default lateness of three days
-keeps every one of them.  Emitted rows go to an idempotent change log; the
-current hourly table is that log compacted per (series_id, hour).
+Each micro-batch adds its readings to a log partitioned by day, then computes the
+hours it touched anew from all their logged readings, the latest correction of
+each reading winning.  A reading therefore counts however late it arrives, and no
+state has to be kept or expired.  The recomputed hours go to an idempotent change
+log; the current hourly table is that log compacted per (series_id, hour).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from topiq.operators.series import hourly_mean, latest_readings
 from topiq.streaming.changelog import batch_writer, compact
 
 READING_SCHEMA = "series_id bigint, ts timestamp, value double, received_at timestamp"
-OUT_SCHEMA = "series_id bigint, hour timestamp, mean double, n bigint, n_null bigint"
-STATE_SCHEMA = "ts array<timestamp>, received_at array<timestamp>, value array<double>"
-
-
-def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    series_id, hour = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    if state.exists:
-        ts, rec, val = state.get
-        old = pd.DataFrame({"ts": list(ts), "received_at": list(rec), "value": list(val)})
-    else:
-        old = pd.DataFrame({"ts": [], "received_at": [], "value": []})
-    new = pd.concat([b[["ts", "received_at", "value"]] for b in batches], ignore_index=True)
-    allr = pd.concat([old, new], ignore_index=True)
-    allr["ts"] = pd.to_datetime(allr["ts"])
-    allr["received_at"] = pd.to_datetime(allr["received_at"])
-    allr["_nn"] = allr["value"].notna()
-    # latest correction per reading; ties to the larger value, nulls last
-    allr = (allr.sort_values(["ts", "received_at", "_nn", "value"], na_position="first")
-            .drop_duplicates("ts", keep="last"))
-    state.update((allr["ts"].tolist(), allr["received_at"].tolist(),
-                  allr["value"].astype(float).tolist()))
-    state.setTimeoutTimestamp(int(pd.Timestamp(hour).timestamp() * 1000) + 3_600_000)
-    yield pd.DataFrame({"series_id": [series_id], "hour": [hour],
-                        "mean": [allr["value"].mean() if allr["_nn"].any() else None],
-                        "n": [len(allr)], "n_null": [int((~allr["_nn"]).sum())]})
-
-
-def hourly_mean_updates(readings: DataFrame, allowed_lateness: str = "3 days") -> DataFrame:
-    """Streaming DataFrame of (series_id, hour) rows recomputed as readings arrive."""
-    r = (readings.withWatermark("ts", allowed_lateness)
-         .withColumn("hour", F.date_trunc("hour", "ts")))
-    return r.groupBy("series_id", "hour").applyInPandasWithState(
-        _update, OUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
+
+
+def hourly_mean_writer(log_path: str):
+    """A ``foreachBatch`` function that logs readings and the hours they change."""
+    readings_log = f"{log_path.rstrip('/')}/readings"
+
+    def touched_hours(batch: DataFrame) -> DataFrame:
+        touched = batch.select("series_id", F.to_date("ts").alias("day"),
+                               F.date_trunc("hour", "ts").alias("hour")).distinct()
+        logged = (batch.sparkSession.read
+                  .schema(f"{READING_SCHEMA}, batch_id bigint, day date").parquet(readings_log)
+                  .withColumn("hour", F.date_trunc("hour", "ts")))
+        return hourly_mean(latest_readings(
+            logged.join(touched, ["series_id", "day", "hour"], "left_semi")))
+
+    write_hours = batch_writer(f"{log_path.rstrip('/')}/hours", touched_hours)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("day", F.to_date("ts")).write.mode("overwrite").partitionBy("day")
+         .parquet(f"{readings_log}/batch_id={batch_id}"))
+        write_hours(batch, batch_id)
+
+    return write
 
 
 def run_hourly_mean_stream(spark: SparkSession, source: str, log_path: str, checkpoint: str,
                            max_files_per_trigger: int = 1, fmt: str = "parquet") -> None:
     """Process every reading file available under ``source`` and stop.
 
-    The checkpoint folder keeps offsets and state, so a later call resumes
-    where the previous one stopped.
+    The checkpoint folder keeps the offsets, so a later call resumes where the
+    previous one stopped.
     """
     stream = (spark.readStream.format(fmt).schema(READING_SCHEMA)
               .option("maxFilesPerTrigger", max_files_per_trigger).load(source))
-    q = (hourly_mean_updates(stream).writeStream.outputMode("update")
-         .foreachBatch(batch_writer(log_path, lambda b: b))
+    q = (stream.writeStream.foreachBatch(hourly_mean_writer(log_path))
          .option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
@@ -79,5 +58,5 @@ def run_hourly_mean_stream(spark: SparkSession, source: str, log_path: str, chec
 
 def hourly_mean_table(spark: SparkSession, log_path: str) -> DataFrame:
     """The current hourly means: the latest emitted row of each (series_id, hour)."""
-    return compact(spark, log_path, ["series_id", "hour"], keep="last").select(
-        "series_id", "hour", "mean", "n", "n_null")
+    return compact(spark, f"{log_path.rstrip('/')}/hours", ["series_id", "hour"],
+                   keep="last").select("series_id", "hour", "mean", "n", "n_null")
