@@ -29,6 +29,8 @@ REJECT_PROBABILITY = 1e-6  # of a document of a normally distributed group
 MIN_GROUP_ROWS = 100  # smaller groups are judged with their language, or with all documents
 SETTLED = 1e-3  # largest fall of a log-determinant that ends the concentration steps
 
+SALTS = 64  # parts that the rows of one group are dealt over when they meet its estimate
+
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -126,10 +128,18 @@ def _squared_distance(names: list[str]) -> Column:
     return reduce(lambda a, b: a + b, [row * row for row in rows])
 
 
+def _with_group(rows: DataFrame, groups: DataFrame, group: str) -> DataFrame:
+    """``rows`` with the columns of their group's row, no group meeting in one place."""
+    every = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    return rows.join(groups.withColumn("salt", every), [group, "salt"])
+
+
 def robust_distances(rows: DataFrame, names: list[str], floors: list[float],
                      group: str) -> DataFrame:
     """``rows`` with ``distance``: the squared Mahalanobis distance from its group's core.
 
+    ``rows`` need a column ``salt``, a number below ``SALTS`` that spreads a group.
+
     The core is the ``CORE_SHARE`` of a group whose covariance has a (locally)
     minimal determinant.  Each concentration step keeps the rows nearest to the
     last estimate, which never raises the determinant, and the steps end when no
@@ -148,10 +158,11 @@ def robust_distances(rows: DataFrame, names: list[str], floors: list[float],
     estimates = checkpointed(_whitened(start, names, floors).select(*kept))
     first = True
     while True:
-        near = rows.join(estimates, group).withColumn("distance", _squared_distance(names))
-        near = near.select(group, "log_det", "distance", *names)
+        near = _with_group(rows, estimates, group).withColumn(
+            "distance", _squared_distance(names))
+        near = near.select(group, "salt", "log_det", "distance", *names)
         limits = near.groupBy(group).agg(F.percentile_approx("distance", CORE_SHARE).alias("limit"))
-        core = near.join(limits, group).filter("distance <= limit").groupBy(group).agg(
+        core = _with_group(near, limits, group).filter("distance <= limit").groupBy(group).agg(
             F.first("log_det").alias("last_log_det"),
             *[F.avg(name).alias(f"m_{i}") for i, name in enumerate(names)],
             *[F.covar_pop(names[i], names[j]).alias(f"c_{i}_{j}") for i in n for j in range(i + 1)])
@@ -162,10 +173,10 @@ def robust_distances(rows: DataFrame, names: list[str], floors: list[float],
         if not first and (fall is None or fall <= SETTLED):
             break
         first = False
-    near = rows.join(estimates, group).withColumn("distance", _squared_distance(names))
+    near = _with_group(rows, estimates, group).withColumn("distance", _squared_distance(names))
     scale = near.groupBy(group).agg((F.percentile_approx("distance", 0.5) / chi_square_quantile(
         0.5, len(names))).alias("scale"))
-    return near.join(scale, group).withColumn(
+    return _with_group(near, scale, group).withColumn(
         "distance", F.col("distance") / F.greatest("scale", F.lit(1.0))).select(
             *rows.columns, "distance")
 
@@ -176,7 +187,7 @@ def _pooled_groups(rows: DataFrame) -> DataFrame:
         key = F.to_json(F.struct(F.lit(level).alias("level"), *keys))
         rows = rows.withColumn("group", F.coalesce("group", key) if level else key)
         sizes = rows.groupBy("group").agg(F.count("*").alias("group_rows"))
-        rows = rows.join(sizes, "group")
+        rows = _with_group(rows, sizes, "group")
         if keys:
             rows = rows.withColumn("group", F.when(F.col("group_rows") >= MIN_GROUP_ROWS,
                                                    F.col("group")))
@@ -198,6 +209,7 @@ def judged(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
     rows = text_counts(docs.select(
         F.col(id_column).cast("long").alias("doc_id"), column("lang"), column("source"),
         F.col(text_column).alias("text")), "text").drop("text")
+    rows = rows.withColumn("salt", F.pmod(F.xxhash64("doc_id", *COUNTS), F.lit(SALTS)).cast("int"))
     rows = checkpointed(rows.withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS)
         | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))))
