@@ -154,6 +154,18 @@ def test_pseudonyms_keep_formats_and_links():
         assert pseudonyms.replace_personal_data(text, KEY) == text
 
 
+def test_account_numbers_end_before_the_next_word():
+    # Made-up account numbers with valid checksums.
+    for number in ("ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "AT611904300234573201"):
+        alone = pseudonyms.replace_personal_data(number, KEY)
+        assert alone != number
+        for after in (" and", " was paid", ", then", " 2024 it"):
+            assert pseudonyms.replace_personal_data(number + after, KEY) == alone + after
+    # A made-up address behind words that only look like an account number.
+    new = pseudonyms.replace_personal_data("FY24 mail from john@acme.com", KEY)
+    assert new.startswith("FY24 mail from ") and "john@acme" not in new
+
+
 def test_other_columns_and_null_texts_stay(odd_docs):
     rows = pseudonyms.pseudonymise(odd_docs, KEY).collect()
     assert sorted(rows, key=str) == sorted(odd_docs.collect(), key=str)

@@ -41,6 +41,14 @@ PATTERNS = {
 FOUND = re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in PATTERNS.items()), re.IGNORECASE)
 LIKELY_LINE = re.compile("[0-9@=:]")
 
+# Characters of an account number, by country.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+
 
 def permute(value: int, size: int, key: bytes, kind: str) -> int:
     """A keyed permutation of the integers below ``size``, by a Feistel network.
@@ -91,10 +99,10 @@ def luhn_digit(digits: str) -> str:
     return str(-(doubled + sum(map(int, digits[-2::-2]))) % 10)
 
 
-def _card(text: str, key: bytes) -> str:
+def _card(text: str, key: bytes) -> str | None:
     digits = re.sub(r"\D", "", text)
     if luhn_digit(digits[:-1]) != digits[-1]:
-        return text
+        return None
     size = 10 ** (len(digits) - 1)
     body = f"{permute(int(digits[:-1]), size, key, 'card'):0{len(digits) - 1}d}"
     return _put_digits(text, body + luhn_digit(body))
@@ -104,25 +112,29 @@ def _iban_rest(country: str, body: str) -> int:
     return int("".join(str(int(c, 36)) for c in body + country + "00")) % 97
 
 
+def _is_iban(text: str) -> bool:
+    plain = text.replace(" ", "").upper()
+    return (len(plain) == IBAN_LENGTHS.get(plain[:2], len(plain)) and len(plain) > 4
+            and int(plain[2:4]) == 98 - _iban_rest(plain[:2], plain[4:]))
+
+
 def _iban(text: str, key: bytes) -> str:
     plain = text.replace(" ", "").upper()
-    country, check, body = plain[:2], plain[2:4], plain[4:]
-    if int(check) != 98 - _iban_rest(country, body):
-        return text
+    country, body = plain[:2], plain[4:]
     body = _permute_characters(body, key, "iban " + country)
     new = iter(f"{country}{98 - _iban_rest(country, body):02d}{body}")
     return "".join(c if c == " " else next(new) for c in text)
 
 
-def _address(text: str, key: bytes) -> str:
+def _address(text: str, key: bytes) -> str | None:
     parts = [int(part) for part in text.split(".")]
     if max(parts) > 255:
-        return text
+        return None
     new = permute(int.from_bytes(bytes(parts)), 1 << 32, key, "address")
     return ".".join(map(str, new.to_bytes(4)))
 
 
-def _date(text: str, key: bytes) -> str:
+def _date(text: str, key: bytes) -> str | None:
     numbers, marks = [int(n) for n in re.findall(r"\d+", text)], re.findall(r"\D", text)
     for order in ((0, 1, 2),) if numbers[0] > 31 else ((2, 1, 0), (2, 0, 1)):
         try:
@@ -130,13 +142,13 @@ def _date(text: str, key: bytes) -> str:
         except ValueError:
             continue
         if not FIRST_DAY <= day <= LAST_DAY:
-            return text
+            return None
         days = (LAST_DAY - FIRST_DAY).days + 1
         new = FIRST_DAY + datetime.timedelta(permute((day - FIRST_DAY).days, days, key, "date"))
         parts = dict(zip(order, (f"{new.year:04d}", f"{new.month:02d}", f"{new.day:02d}"),
                          strict=True))
         return marks[0].join(parts[i] for i in range(3))
-    return text
+    return None
 
 
 def _phone(text: str, key: bytes) -> str:
@@ -165,26 +177,48 @@ def _secret(text: str, key: bytes) -> str:
         text[start + len(value):])
 
 
-REPLACE: dict[str, Callable[[str, bytes], str]] = {
+REPLACE: dict[str, Callable[[str, bytes], str | None]] = {
     "secret": _secret, "email": _email, "iban": _iban, "address": _address, "date": _date,
     "card": _card, "phone": _phone, "person_number": _person_number}
 
 
+# A pattern with gaps may take in what follows; the value is the longest beginning that is whole.
+WHOLE: dict[str, Callable[[str], bool]] = {"iban": _is_iban}
+
+
+def _value(kind: str, text: str) -> str | None:
+    """``text``, or its longest beginning up to a gap, that is a whole value; None if none is."""
+    if kind not in WHOLE:
+        return text
+    ends = [len(text), *(gap.start() for gap in re.finditer("[ .-]", text))]
+    return next((text[:end] for end in sorted(ends, reverse=True) if WHOLE[kind](text[:end])), None)
+
+
 @lru_cache(1 << 14)
-def pseudonym(kind: str, value: str, key: bytes) -> str:
-    """The value of the same format that stands for ``value``; itself if it is not valid."""
+def pseudonym(kind: str, value: str, key: bytes) -> str | None:
+    """The value of the same format that stands for ``value``; None if it is not valid."""
     return REPLACE[kind](value, key)
 
 
-def replace_personal_data(text: str, key: bytes) -> str:
-    """``text`` with every personal value replaced by its pseudonym."""
-
-    def replaced(match: re.Match) -> str:
+def _replace_in_line(line: str, key: bytes) -> str:
+    parts, done, at = [], 0, 0
+    while match := FOUND.search(line, at):
         # Marks and gaps are named too, so the kind is the group that spans the match.
         kind = next(kind for kind in PATTERNS if match[kind] is not None)
-        return pseudonym(kind, match[0], key)
+        value = _value(kind, match[0])
+        new = value and pseudonym(kind, value, key)
+        if new:
+            parts += line[done:match.start()], new
+            done = at = match.start() + len(value)
+        else:
+            # Another value may begin inside what only looked like one.
+            at = match.start() + 1
+    return "".join(parts) + line[done:]
+
 
-    return "\n".join(FOUND.sub(replaced, line) if LIKELY_LINE.search(line) else line
+def replace_personal_data(text: str, key: bytes) -> str:
+    """``text`` with every personal value replaced by its pseudonym."""
+    return "\n".join(_replace_in_line(line, key) if LIKELY_LINE.search(line) else line
                      for line in text.split("\n"))
 
 
