@@ -166,6 +166,20 @@ def test_account_numbers_end_before_the_next_word():
     assert new.startswith("FY24 mail from ") and "john@acme" not in new
 
 
+def test_phone_numbers_end_before_the_next_number():
+    # Made-up phone numbers, and made-up numbers of other kinds behind them.
+    replaced = lambda text: pseudonyms.replace_personal_data(text, KEY)
+    phones = ("+1 (826) 555-4081", "+44 20 7946 0958", "+33 1 23 45 67 89", "+49 30 123456",
+              "+372 5123 4567", "+12025550123", "+49 (0)30 123456-78")
+    others = ("190.137.223.204", "4111 1111 1111 1111", "4111111111111111", "2001-02-28",
+              "28.02.2001", "123-45-6789", "826-555-4082", "+1 (826) 555-4082")
+    for phone in phones:
+        assert replaced(phone) != phone
+        for other in others:
+            assert replaced(f"{phone} {other}") == f"{replaced(phone)} {replaced(other)}"
+    assert replaced(f"{phones[0]} 42 people") == f"{replaced(phones[0])} 42 people"
+
+
 def test_other_columns_and_null_texts_stay(odd_docs):
     rows = pseudonyms.pseudonymise(odd_docs, KEY).collect()
     assert sorted(rows, key=str) == sorted(odd_docs.collect(), key=str)

@@ -25,6 +25,12 @@ KEY_SETTING = "spark.topiq.pseudonym.key"
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1), datetime.date(2099, 12, 31)
 
+# What may follow a phone number after a space without being a part of it.
+OTHER_NUMBER = (r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)|\d{4}-\d{2}-\d{2}(?!\d)"
+                r"|\d{1,2}(?P<dot>[/.-])\d{1,2}(?P=dot)\d{4}(?!\d)"
+                r"|(?:\d{4}[ -]){3}\d{1,7}(?![ -]?\d)|\d{4}[ -]\d{6}[ -]\d{5}(?!\d)"
+                r"|\d{3}-\d{2}-\d{4}(?!\d)|(?:\d{3}[.-]){2}\d{4}(?!\d)")
+
 PATTERNS = {
     "secret": r"""\b(?:token|secret|password|passwd|api[_-]?key)["']?\s*[=:]\s*["'][^"'\s]{8,}["']"""
               r"|\b[0-9a-f]{32,128}\b|\bAKIA[0-9A-Z]{16}\b",
@@ -34,7 +40,8 @@ PATTERNS = {
     "date": r"(?<![\d/.-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}(?P<mark>[/.-])\d{1,2}(?P=mark)\d{4})(?![\d/-])",
     "card": r"(?<!\d)(?:\d{13,19}|\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7}"
             r"|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)",
-    "phone": r"\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+    "phone": r"\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:(?:(?: (?!" + OTHER_NUMBER + r")|[.-]?)\d{2,4}){2,4}"
+             r"|(?:[ .-]?\d{2,4}){2,4})(?!\d)"
              r"|(?<!\d)(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)",
     "person_number": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
 }
@@ -49,6 +56,12 @@ IBAN_LENGTHS = {country: length for length, countries in {
     27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
     30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 
+# Most digits after the country code, where a country sets them; all digits are at most 15.
+PHONE_DIGITS = {code: digits for digits, codes in {
+    8: "45 47 65", 9: "33 34 41 31 32 48 61 351 353 380 420 421 972",
+    10: "1 7 20 27 30 44 46 52 57 63 66 82 90 91 92 358", 11: "55 81 86"}.items()
+    for code in codes.split()}
+
 
 def permute(value: int, size: int, key: bytes, kind: str) -> int:
     """A keyed permutation of the integers below ``size``, by a Feistel network.
@@ -182,16 +195,30 @@ REPLACE: dict[str, Callable[[str, bytes], str | None]] = {
     "card": _card, "phone": _phone, "person_number": _person_number}
 
 
+def _is_phone(text: str) -> bool:
+    digits = re.sub(r"\D", "", text)
+    if text[0] != "+":
+        return True
+    code = next((digits[:n] for n in (1, 2, 3) if digits[:n] in PHONE_DIGITS), "")
+    longest = len(code) + PHONE_DIGITS[code] + ("(0)" in text) if code else 15
+    return 6 <= len(digits) <= longest
+
+
 # A pattern with gaps may take in what follows; the value is the longest beginning that is whole.
-WHOLE: dict[str, Callable[[str], bool]] = {"iban": _is_iban}
+WHOLE: dict[str, Callable[[str], bool]] = {"iban": _is_iban, "phone": _is_phone}
 
 
 def _value(kind: str, text: str) -> str | None:
-    """``text``, or its longest beginning up to a gap, that is a whole value; None if none is."""
+    """``text``, or its longest beginning up to a gap, that is a whole value; None if none is.
+
+    A phone number longer than its country's others stays one, up to 15 digits.
+    """
     if kind not in WHOLE:
         return text
+    otherwise = text if kind == "phone" and sum(map(str.isdigit, text)) <= 15 else None
     ends = [len(text), *(gap.start() for gap in re.finditer("[ .-]", text))]
-    return next((text[:end] for end in sorted(ends, reverse=True) if WHOLE[kind](text[:end])), None)
+    return next((text[:end] for end in sorted(ends, reverse=True) if WHOLE[kind](text[:end])),
+                otherwise)
 
 
 @lru_cache(1 << 14)
