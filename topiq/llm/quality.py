@@ -181,18 +181,31 @@ def robust_distances(rows: DataFrame, names: list[str], floors: list[float],
             *rows.columns, "distance")
 
 
-def _pooled_groups(rows: DataFrame) -> DataFrame:
-    """``rows`` with ``group``: language and source, or less where these have too few rows."""
-    for level, keys in enumerate((["lang", "source"], ["lang"], [])):
-        key = F.to_json(F.struct(F.lit(level).alias("level"), *keys))
-        rows = rows.withColumn("group", F.coalesce("group", key) if level else key)
-        sizes = rows.groupBy("group").agg(F.count("*").alias("group_rows"))
-        rows = _with_group(rows, sizes, "group")
-        if keys:
-            rows = rows.withColumn("group", F.when(F.col("group_rows") >= MIN_GROUP_ROWS,
-                                                   F.col("group")))
-            rows = rows.drop("group_rows")
-    return rows
+def _with_groups(rows: DataFrame) -> DataFrame:
+    """``rows`` once for each ``group`` they belong to, of ``group_rows`` rows.
+
+    ``judges`` marks the group that judges the row: the narrowest of its language
+    and source, its language and all rows that has enough rows, or all rows where
+    none has.  Wider groups hold all their rows, and are left out where they judge none.
+    """
+    keys = [F.to_json(F.struct(F.lit(level).alias("level"), *names))
+            for level, names in enumerate((["lang", "source"], ["lang"], []))]
+    rows = rows.withColumn("narrow", keys[0])
+    narrow = rows.groupBy("narrow", keys[1].alias("middle")).agg(F.count("*").alias("n_narrow"))
+    few = lambda name: F.col(name) < MIN_GROUP_ROWS
+    middle = narrow.groupBy("middle").agg(F.sum("n_narrow").alias("n_middle"),
+                                          F.max(few("n_narrow")).alias("middle_needed"))
+    sizes = checkpointed(narrow.join(middle, "middle"))
+    n_all, all_needed = sizes.agg(F.sum("n_narrow"), F.max(few("n_middle"))).first()
+    level = F.when(~few("n_narrow"), 0).when(~few("n_middle"), 1).otherwise(2)
+    group = lambda i, key, n: F.struct(key.alias("group"), n.cast("long").alias("group_rows"),
+                                       (level == i).alias("judges"))
+    groups = F.array(
+        F.when(~few("n_narrow"), group(0, F.col("narrow"), F.col("n_narrow"))),
+        F.when(F.col("middle_needed") & ~few("n_middle"), group(1, F.col("middle"), F.col("n_middle"))),
+        F.when(F.lit(bool(all_needed)), group(2, keys[2], F.lit(n_all))))
+    sizes = sizes.select("narrow", F.array_compact(groups).alias("groups"))
+    return _with_group(rows, sizes, "narrow").select(*rows.columns, F.inline("groups")).drop("narrow")
 
 
 def judged(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -214,11 +227,11 @@ def judged(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
         "base_failed", (F.col("n_words") < MIN_WORDS)
         | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))))
     measures = statistics()
-    passed = checkpointed(_pooled_groups(rows.filter(~F.col("base_failed"))).withColumns(
+    passed = checkpointed(_with_groups(rows.filter(~F.col("base_failed"))).withColumns(
         {name: value for name, (value, _) in measures.items()}))
     enough = F.col("group_rows") >= MIN_GROUP_ROWS
     distances = robust_distances(passed.filter(enough), list(measures),
-                                 [floor for _, floor in measures.values()], "group")
+                                 [floor for _, floor in measures.values()], "group").filter("judges")
     limit = chi_square_quantile(1 - REJECT_PROBABILITY, len(measures))
     columns = ["doc_id", *COUNTS, "base_failed"]
     unjudged = rows.filter("base_failed").select(*columns).unionByName(
