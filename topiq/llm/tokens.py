@@ -88,6 +88,58 @@ class ByteTokenizer:
         return _encoding(self.path, self.PATTERN, self.ranks)
 
 
+@cache
+def _bytes_of_characters() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for."""
+    # Printable bytes stand for themselves, the others for the characters from 256 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(rest)}
+
+
+class VocabularyTokenizer(ByteTokenizer):
+    """Byte-level BPE from a vocabulary in JSON, whose ids are the merge ranks.
+
+    ``special`` holds the strings of its added tokens.
+    """
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            content = json.load(file)
+        self.special = [token["content"] for token in content.get("added_tokens", ())]
+        byte_of = _bytes_of_characters()
+        self.path = path
+        self.ranks = {bytes(byte_of[c] for c in token): rank
+                      for token, rank in content["model"]["vocab"].items()
+                      if token not in self.special}
+
+
+class PieceTokenizer:
+    """A SentencePiece model, sent to tasks by its content and loaded once per process."""
+
+    def __init__(self, path: str):
+        with open(path, "rb") as file:
+            self.path, self.model = path, file.read()
+
+    @property
+    def processor(self):
+        return _processor(self.path, self.model)
+
+    def token_bytes(self) -> list[bytes]:
+        """The bytes that each id stands for; the space mark is a space."""
+        processor = self.processor
+        return [bytes([int(processor.id_to_piece(i)[1:-1], 16)]) if processor.is_byte(i)
+                else processor.id_to_piece(i).replace("\u2581", " ").encode()
+                for i in range(processor.get_piece_size())]
+
+
+@cache
+def _processor(path: str, model: bytes):
+    import sentencepiece
+
+    return sentencepiece.SentencePieceProcessor(model_proto=model)
+
+
 class WordTokenizer:
     """BPE over lower-case words whose last character carries an end-of-word mark.
 
@@ -100,10 +152,7 @@ class WordTokenizer:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             vocabulary = json.load(file)["model"]["vocab"]
-        # Printable bytes stand for themselves, the others for the characters from 256 on.
-        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        rest = [b for b in range(256) if b not in printable]
-        byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(rest)}
+        byte_of = _bytes_of_characters()
         self.path, self.ranks = path, {}
         for token, rank in vocabulary.items():
             word = token.removesuffix("</w>")
