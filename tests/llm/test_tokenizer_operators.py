@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from hashlib import sha256
 
+import numpy as np
 import pytest
 
 from topiq.llm import alignment, token_counts
@@ -110,6 +111,7 @@ def test_blocks_are_bounded_and_do_not_change_the_counts(docs, vocabulary, piece
     results = []
     for links in (1 << 20, 5):
         monkeypatch.setattr(alignment, "BLOCK_LINKS", links)
+        monkeypatch.setattr(alignment, "CHUNK_CHARS", links)
         alignment.align(docs.coalesce(1), vocabulary, pieces).write.parquet(f"{tmp_path}/{links}")
         stored = spark.read.parquet(f"{tmp_path}/{links}")
         results.append(sorted(map(str, alignment.with_corpus_counts(stored).collect())))
@@ -118,6 +120,20 @@ def test_blocks_are_bounded_and_do_not_change_the_counts(docs, vocabulary, piece
     assert results[0] == results[1]
 
 
+def test_forgotten_windows_are_aligned_anew():
+    windows = alignment.Windows([b" a", b" ab", b"b"], [b" ", b"a", b"b", b" ab"])
+    windows.LARGEST = 1
+    for _ in range(2):
+        numbers, starts = windows.of(np.array([1, 0, 2, 0]), np.array([0, 1, 2, 3, 0, 1]))
+        assert [windows.texts[i] for i in numbers] == ["1|0,1,2;", "0,2|3;", "0|0,1;"]
+        assert starts.tolist() == [0, 1, 3]
+        links, times = windows.links_of(numbers)
+        assert dict(zip(links.tolist(), times.tolist())) == {
+            a << 32 | b: n for a, b, n in [(1, 0, 1), (1, 1, 1), (1, 2, 1), (0, 3, 1), (2, 3, 1),
+                                           (0, 0, 1), (0, 1, 1)]}
+        assert len(windows.texts) == 3
+
+
 def test_an_empty_table_aligns_to_an_empty_one(docs, vocabulary, pieces, spark, tmp_path):
     alignment.align(docs.limit(0), vocabulary, pieces).write.parquet(f"{tmp_path}/none")
     assert alignment.with_corpus_counts(spark.read.parquet(f"{tmp_path}/none")).count() == 0

@@ -27,93 +27,122 @@ from topiq.llm.tokens import PieceTokenizer, VocabularyTokenizer, tokenizer_file
 from topiq.session import scratch_path
 
 BLOCK_LINKS = 1 << 20  # distinct links per document, summed over a block
+CHUNK_CHARS = 1 << 20  # of texts aligned in one go
 
 
-def aligned_groups(first: list[int], second: list[int], first_sizes: list[int],
-                   second_sizes: list[int]) -> tuple[str, int, list[int]]:
-    """Groups of two token lists over the same bytes, and their links.
+def interleaved(first: np.ndarray, second: np.ndarray, first_cuts: np.ndarray,
+                second_cuts: np.ndarray) -> np.ndarray:
+    """Parts of two arrays in turn; the cuts hold the start of each part, and the end."""
+    both = np.empty(len(first) + len(second), first.dtype)
+    both[np.arange(len(first)) + np.repeat(second_cuts[:-1], np.diff(first_cuts))] = first
+    both[np.arange(len(second)) + np.repeat(first_cuts[1:], np.diff(second_cuts))] = second
+    return both
 
-    A group ends where tokens of both lists end.  Returns the groups as text
-    (``a1,a2|b1;a3|b2``), their number, and every overlapping pair of tokens as one
-    number, ``a << 32 | b``.
-    """
-    groups, links, i, j, group_i, group_j = [], [], 0, 0, 0, 0
-    lead = 0  # bytes from the start of the current token of ``second`` to that of ``first``
-    while i < len(first):
-        links.append(first[i] << 32 | second[j])
-        further = lead + first_sizes[i] - second_sizes[j]  # the same between their ends
-        if further == 0:
-            i, j, lead = i + 1, j + 1, 0
-            groups.append(",".join(map(str, first[group_i:i])) + "|"
-                          + ",".join(map(str, second[group_j:j])))
-            group_i, group_j = i, j
-        elif further > 0:
-            lead, j = lead - second_sizes[j], j + 1
-        else:
-            lead, i = lead + first_sizes[i], i + 1
-    return ";".join(groups), len(groups), links
+
+def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places ``start`` to ``start + length`` of every span, one span after the other."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
 
 
 class Windows:
-    """Aligned windows, numbered in the order in which they were first met."""
+    """Aligned windows of token ids, numbered in the order in which they were first met.
 
-    LARGEST = 1 << 21  # token ids remembered
+    A group of tokens ends where tokens of both lists end; overlapping tokens are
+    linked.  Of each window the groups are kept as text (``a1,a2|b1;a3|b2;``), and the
+    links as numbers (``a << 32 | b``).  Token ids of the second list are held behind
+    those of the first, so that the ids of a window in one run tell both lists apart.
+    """
+
+    LARGEST = 1 << 21  # links remembered
 
     def __init__(self, first_bytes: list[bytes], second_bytes: list[bytes]):
-        self.bytes = first_bytes, second_bytes
-        self.sizes = [np.array([len(token) for token in tokens], np.int64)
-                      for tokens in self.bytes]
-        self.after_space = np.array([token[:1] == b" " for token in first_bytes])
+        tokens = [*first_bytes, *second_bytes]
+        self.second_from = len(first_bytes)
+        self.sizes = np.array([len(token) for token in tokens], np.int64)
+        self.after_space = np.array([token[:1] == b" " for token in tokens])
+        # Each id as text within a group, and as the last one of its list there.
+        ids = [*range(len(first_bytes)), *range(len(second_bytes))]
+        lasts = "|" * len(first_bytes) + ";" * len(second_bytes)
+        self.written = [f"{i}," for i in ids] + [f"{i}{last}" for i, last in zip(ids, lasts)]
         self.clear()
 
     def clear(self) -> None:
-        self.numbers: dict[tuple, int] = {}
-        self.groups: list[str] = []
-        self.group_counts: list[int] = []
-        self.links: list[list[int]] = []
-        self.held = 0
-
-    def _aligned(self, window: tuple) -> int:
-        """Number of a window met for the first time."""
-        ids = [list(side) for side in window]
-        sizes = [self.sizes[side][ids[side]].tolist() for side in (0, 1)]
-        groups, count, links = aligned_groups(*ids, *sizes)
-        self.groups.append(groups)
-        self.group_counts.append(count)
-        self.links.append(links)
-        self.held += len(links)
-        self.numbers[window] = number = len(self.numbers)
-        return number
-
-    def of(self, content: bytes, first: list[int], second: list[int]) -> list[int] | None:
-        """Numbers of a text's windows; None if either list does not spell the text."""
-        if any(b"".join(map(tokens.__getitem__, ids)) != content
-               for tokens, ids in zip(self.bytes, (first, second))):
-            return None
-        first_ids = np.array(first, np.int64)
-        first_ends = np.cumsum(self.sizes[0][first_ids])
-        second_ends = np.cumsum(self.sizes[1][np.array(second, np.int64)])
-        starts = np.flatnonzero(self.after_space[first_ids[1:]]) + 1
-        ends = first_ends[starts - 1]
-        places = np.searchsorted(second_ends, ends)
-        shared = second_ends[places] == ends
-        first_cuts = [0, *starts[shared].tolist(), len(first)]
-        second_cuts = [0, *(places[shared] + 1).tolist(), len(second)]
-        numbers, windows = self.numbers, []
-        for i, i_end, j, j_end in zip(first_cuts, first_cuts[1:], second_cuts, second_cuts[1:]):
-            window = (tuple(first[i:i_end]), tuple(second[j:j_end]))
-            number = numbers.get(window)
-            windows.append(self._aligned(window) if number is None else number)
-        return windows
-
-    def distinct_links(self, windows: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        self.numbers: dict[bytes, int] = {}
+        self.texts: list[str] = []
+        self.group_counts = np.empty(0, np.int64)
+        self.link_cuts = np.zeros(1, np.int64)
+        self.links = np.empty(0, np.int64)
+
+    def _learn(self, first: np.ndarray, second: np.ndarray, first_cuts: np.ndarray,
+               second_cuts: np.ndarray) -> None:
+        """Align windows that were not met before."""
+        ends = [np.cumsum(self.sizes[ids]) for ids in (first, second)]
+        # Between two neighbouring ends of either list lies one overlap of two tokens.
+        overlaps = np.union1d(*ends)
+        places = [np.searchsorted(own, overlaps) for own in ends]
+        links = first[places[0]] << 32 | second[places[1]] - self.second_from
+        shared = (ends[0][places[0]] == overlaps) & (ends[1][places[1]] == overlaps)
+        lasts = [own[shared] for own in places]  # tokens that end a group
+        for ids, last in zip((first, second), lasts):
+            ids[last] += len(self.sizes)
+        tokens = interleaved(first, second, *(np.append(0, last + 1) for last in lasts))
+        words = list(map(self.written.__getitem__, tokens.tolist()))
+        cuts = (first_cuts + second_cuts).tolist()
+        self.texts += ["".join(words[i:j]) for i, j in zip(cuts, cuts[1:])]
+        window_ends = np.searchsorted(overlaps, ends[0][first_cuts[1:] - 1]) + 1
+        groups = np.cumsum(shared)[window_ends - 1]
+        self.group_counts = np.append(self.group_counts, np.diff(groups, prepend=0))
+        self.link_cuts = np.append(self.link_cuts, len(self.links) + window_ends)
+        self.links = np.append(self.links, links)
+
+    def of(self, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the windows of two token lists over the same bytes, and their first tokens."""
+        if len(self.links) > self.LARGEST:
+            self.clear()
+        if not len(first):
+            return first, first
+        second = second + self.second_from
+        first_ends, second_ends = (np.cumsum(self.sizes[ids]) for ids in (first, second))
+        starts = np.flatnonzero(self.after_space[first[1:]]) + 1
+        places = np.searchsorted(second_ends, first_ends[starts - 1])
+        shared = second_ends[places] == first_ends[starts - 1]
+        first_cuts = np.concatenate([[0], starts[shared], [len(first)]])
+        second_cuts = np.concatenate([[0], places[shared] + 1, [len(second)]])
+
+        ids = interleaved(first, second, first_cuts, second_cuts).astype(np.uint32).tobytes()
+        cuts = (4 * (first_cuts + second_cuts)).tolist()
+        windows = [ids[i:j] for i, j in zip(cuts, cuts[1:])]
+        known = len(self.numbers)
+        numbers = np.array([self.numbers.setdefault(window, len(self.numbers))
+                            for window in windows], np.int64)
+        found, places = np.unique(numbers, return_index=True)
+        new = places[found >= known]
+        if len(new):
+            counts = [np.diff(own)[new] for own in (first_cuts, second_cuts)]
+            self._learn(first[spans(first_cuts[new], counts[0])],
+                        second[spans(second_cuts[new], counts[1])],
+                        *(np.append(0, np.cumsum(count)) for count in counts))
+        return numbers, first_cuts[:-1]
+
+    def links_of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Links of a text's windows, each once, and how often they occur."""
-        numbers, times = np.unique(np.array(windows, np.int64), return_counts=True)
-        links = [self.links[number] for number in numbers.tolist()]
-        times = np.repeat(times, [len(some) for some in links])
-        links, places = np.unique(np.array([x for some in links for x in some], np.int64),
-                                  return_inverse=True)
-        return links, np.bincount(places, times, len(links)).astype(np.int64)
+        starts = self.link_cuts[numbers]
+        links = self.links[spans(starts, self.link_cuts[numbers + 1] - starts)]
+        return np.unique(links, return_counts=True)
+
+
+def _chunks(texts: pa.StringArray, chars: int) -> Iterator[list[str]]:
+    """The texts in runs of about ``chars`` characters; null texts are empty."""
+    chunk, size = [], 0
+    for text in texts:
+        chunk.append(text.as_py() or "")
+        size += len(chunk[-1])
+        if size >= chars:
+            yield chunk
+            chunk, size = [], 0
+    if chunk:
+        yield chunk
 
 
 PLAIN_TYPES = [pa.int64(), pa.bool_(), *[pa.int64()] * 5, pa.string()]
@@ -145,42 +174,45 @@ def align(docs: DataFrame, first: VocabularyTokenizer, second: PieceTokenizer,
         first_bytes[rank] = token
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = Windows(first_bytes, second.token_bytes())
-        encode, encode_pieces = first.encoding.encode_ordinary, second.processor.encode
+        second_bytes = second.token_bytes()
+        windows = Windows(first_bytes, second_bytes)
+        encoding, encode_pieces = first.encoding, second.processor.encode
+        nothing = np.empty(0, np.int64)
         block, held, size = TaskContext.get().partitionId() << 32, [], 0
 
+        def tokens(text: str) -> tuple[np.ndarray, np.ndarray]:
+            """Ids by both tokenizers; none if either of them does not spell the text."""
+            content = " " + text
+            ids, pieces = encoding.encode_ordinary(content), encode_pieces(text)
+            spelt = encoding.decode_bytes(ids), b"".join(map(second_bytes.__getitem__, pieces))
+            if not text or {*spelt} != {content.encode()}:
+                return nothing, nothing
+            return np.array(ids, np.int64), np.array(pieces, np.int64)
+
         def summed() -> pa.RecordBatch:
             links, times = np.unique(np.concatenate(held), return_counts=True)
             return _rows([(block, True, None, 0, 0, 0, 0, "", links, times)])
 
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                content, numbers = text.as_py(), None
-                if content:
-                    content = " " + content
-                    a, b = encode(content), encode_pieces(content[1:])
-                    numbers = windows.of(content.encode(), a, b)
-                if numbers is None:
-                    links = times = np.empty(0, np.int64)
-                    rows.append((block, False, doc_id, 0, 0, 0, 0, "", links, times))
-                else:
-                    links, times = windows.distinct_links(numbers)
-                    groups = ";".join(map(windows.groups.__getitem__, numbers))
-                    rows.append((block, False, doc_id, len(a), len(b),
-                                 sum(map(windows.group_counts.__getitem__, numbers)),
-                                 int(times.sum()), sha256(groups.encode()).hexdigest(),
-                                 links, times))
-                    if windows.held > windows.LARGEST:
-                        windows.clear()
-                held.append(links)
-                size += len(links)
+            ids = iter(batch.column(0).to_pylist())
+            for texts in _chunks(batch.column(1), CHUNK_CHARS):
+                both = [tokens(text) for text in texts]
+                numbers, starts = windows.of(*map(np.concatenate, zip(*both)))
+                cuts = np.searchsorted(starts, np.cumsum([0, *(len(a) for a, _ in both)]))
+                rows = []
+                for (a, b), start, end in zip(both, cuts, cuts[1:]):
+                    own = numbers[start:end]
+                    links, times = windows.links_of(own)
+                    groups = "".join(map(windows.texts.__getitem__, own.tolist()))[:-1].encode()
+                    rows.append((block, False, next(ids), len(a), len(b),
+                                 int(windows.group_counts[own].sum()), int(times.sum()),
+                                 sha256(groups).hexdigest() if groups else "", links, times))
+                    held.append(links)
+                    size += len(links)
+                yield _rows(rows)
                 if size >= BLOCK_LINKS:
-                    yield _rows(rows)
                     yield summed()
-                    block, held, size, rows = block + 1, [], 0, []
-            if rows:
-                yield _rows(rows)
+                    block, held, size = block + 1, [], 0
         if held:
             yield summed()
 
