@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import numpy as np
 import pytest
@@ -105,22 +104,20 @@ def test_orphan_reasons(spark):
                    (9, 20): "no_content"}
 
 
-def test_replace_scopes_is_idempotent_and_clears_empty_scopes(spark):
-    table = "scoped_test_rows"
-    loc = tempfile.mkdtemp(prefix="topiq-scope-")
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+def test_replace_scopes_is_idempotent_and_clears_empty_scopes(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE scoped_test LOCATION '{tmp_path}'")
+    table = "scoped_test.rows"
     rows = spark.createDataFrame([("p", "a", 1), ("p", "a", 2), ("p", "b", 3)],
                                  "project_id string, content_group string, x int")
     scopes = rows.select("project_id", "content_group").distinct()
-    replace_scopes(spark, rows, table, ["project_id", "content_group"], scopes,
-                   location=os.path.join(loc, "t"))
+    replace_scopes(spark, rows, table, ["project_id", "content_group"], scopes)
     replace_scopes(spark, rows, table, ["project_id", "content_group"], scopes)
     assert spark.table(table).count() == 3
     only_a = rows.where(F.col("content_group") == "a")
     replace_scopes(spark, only_a.limit(0), table, ["project_id", "content_group"],
                    scopes.where(F.col("content_group") == "b"))
     assert sorted(r["x"] for r in spark.table(table).collect()) == [1, 2]
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql("DROP DATABASE scoped_test CASCADE")
 
 
 def _best_sse(p, k, runs=10):
