@@ -28,12 +28,16 @@ def orphan_assignments(spark: SparkSession, base: str) -> DataFrame:
 
 
 def export_topics(spark: SparkSession, base: str) -> DataFrame:
-    """Topics as a flat table with a replayable identifier.
+    """Topics as a flat table with a replayable identifier."""
+    return export_rows(assignments.hierarchy_sizes(common.clean_assignments(spark, base)))
+
+
+def export_rows(t: DataFrame) -> DataFrame:
+    """Topic sizes as rows of the export.
 
     id = SHA-256 of the scope and topic key: unique, and the same on every
     rerun with the same input (unlike a random UUID).
     """
-    t = assignments.hierarchy_sizes(common.clean_assignments(spark, base))
     ident = F.sha2(F.concat_ws("\u0001", "project_id", "content_group",
                                F.col("content_topic_clusters").cast("string"),
                                F.col("content_topic").cast("string")), 256)

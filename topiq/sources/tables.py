@@ -10,6 +10,7 @@ rows, and a scope without new rows is cleared.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -121,6 +122,18 @@ def replace_scopes(spark: SparkSession, df: DataFrame, table: str, scope_cols: S
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {parts}")
 
 
+def publish(df: DataFrame, view: str, folder: str) -> None:
+    """Let the view ``view`` show the rows of ``df`` in place of all earlier ones.
+
+    The rows are written to a new folder below ``folder`` first, and one change in the
+    catalog switches the view to them: readers find the old or the new rows, and a failed
+    write changes nothing.  Earlier versions stay for those who are still reading them.
+    """
+    path = f"{folder.rstrip('/')}/version-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    df.sparkSession.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")
+
+
 def write_panel(df: DataFrame, path: str, fmt: str = "parquet",
                 partition_cols: Sequence[str] = ("content_group",)) -> None:
     """Write a long panel as Parquet or CSV (with header), one folder per group."""
