@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -55,8 +56,8 @@ def test_differencing_balances_windows():
     assert sorted(i for window in windows for i in window) == list(range(600))
     sums = [sum(sizes[i] for i in window) for window in windows]
     assert max(sums) <= 4096 and sum(sums) > 0.97 * 4096 * len(windows)
-    assert sorted(map(sorted, packing.difference([8, 7, 6, 5, 4], 2))) in (
-        [[0, 3], [1, 2, 4]], [[0, 4], [1, 2, 3]], [[0, 2], [1, 3, 4]])
+    parts = packing.difference([8, 7, 6, 5, 4], 2)
+    assert sorted(sum([8, 7, 6, 5, 4][i] for i in part) for part in parts) == [14, 16]
 
 
 def test_tree_reduction_equals_direct_encoding(spark, odd_docs, monkeypatch):
@@ -97,6 +98,22 @@ def test_forward_sums_all_segmentations():
                           np.log(chance(word)))
 
 
+def test_long_words_are_scored_like_short_ones(monkeypatch):
+    pieces = language_id.Pieces(tokenizer_file("piece_bpe_32k.model"))
+    table = np.random.default_rng(1).random((pieces.size, 2)) / pieces.size
+    texts = ["internationalisation of administration", "x" * 25, "ж", None]
+    results = []
+    for longest, block in ((32, 1 << 14), (0, 1 << 14), (4, 5)):
+        monkeypatch.setattr(language_id, "SHORT_WORD", longest)
+        monkeypatch.setattr(language_id, "BLOCK_LETTERS", block)
+        results.append((language_id.text_scores(texts, pieces, table)[0],
+                        language_id._expected_counts(texts, pieces, table[:, 0])))
+    for scores, counts in results[1:]:
+        assert np.allclose(scores, results[0][0]) and np.allclose(counts, results[0][1])
+    scores, words = language_id.text_scores(["ab" * 100_000], pieces, table)
+    assert np.isfinite(scores).all() and words == [1]
+
+
 def test_languages_of_held_out_documents(spark, sf_dir):
     found = language_id.document_languages(spark, f"{sf_dir}")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "lang")
@@ -128,6 +145,41 @@ def test_toxic_words_are_learnt(spark):
                                  "doc_id long, text string")
     scores = {r.doc_id: r.score for r in toxicity.score(docs, model).collect()}
     assert scores[1] > 0.5 > max(scores[2], scores[3]) and scores[3] == scores[4]
+    assert toxicity.score(docs.limit(0), model).count() == 0
+
+
+def test_features_are_the_distinct_ngrams():
+    texts = ["abcabcab", None, "", "ab", "A b\u00e9", "abc"]
+    found = list(toxicity.DocumentFeatures().of(texts))
+    for text, features in zip(texts, found, strict=True):
+        text = (text or "").lower()
+        ngrams = {text[i:i + n] for n in toxicity.SIZES for i in range(len(text) - n + 1)}
+        assert len(features) == len(set(features.tolist())) == len(ngrams)
+    assert set(found[5].tolist()) < set(found[0].tolist())
+
+
+def test_every_ngram_of_the_training_texts_has_a_weight():
+    # Made-up texts: one class says "bad", the other "good", each among words of its own.
+    texts = [f"{'bad' if i % 2 else 'good'} w{i}w" for i in range(40)]
+    labels = [i % 2 for i in range(40)]
+    model = toxicity.fit(texts, labels)
+    features = np.unique(np.concatenate(list(toxicity.DocumentFeatures().of(texts))))
+    assert (model.weights[features] != 0).mean() > 0.95 and (model.weights != 0).sum() <= len(features)
+    scores = [model.score(f) for f in toxicity.DocumentFeatures().of(["bad", "good"])]
+    assert scores[0] > 0.5 > scores[1]
+    assert toxicity.fit(["x"], [1]).bias > 0 > toxicity.fit(["x"], [0]).bias
+    assert toxicity.fit([], []).bias < 0
+
+
+def test_samples_are_bounded_and_ignore_other_columns(spark, monkeypatch):
+    rows = spark.range(30_000).selectExpr("id as doc_id", "'text' as text", "'other' as label",
+                                          "if(id % 100 = 0, 1, if(id % 7 = 0, null, 0)) as toxic")
+    monkeypatch.setattr(toxicity, "TRAINING_ROWS", 50)
+    sample = toxicity.training_sample(rows.drop("toxic"), rows.select("doc_id", "toxic"))
+    assert sample.groupBy("label").count().orderBy("label").collect() == [(0, 50), (1, 50)]
+    monkeypatch.setattr(toxicity, "TRAINING_CHARS", 40)
+    sample = toxicity.training_sample(rows.drop("toxic"), rows.select("doc_id", "toxic"))
+    assert sample.count() == 10
 
 
 KEY = b"k" * 32
@@ -154,6 +206,26 @@ def test_pseudonyms_keep_formats_and_links():
         assert pseudonyms.replace_personal_data(text, KEY) == text
 
 
+def test_equal_numbers_stay_linked_however_they_are_written():
+    # Made-up phone numbers and dates.
+    replaced = lambda text: pseudonyms.replace_personal_data(text, KEY)
+    digits = lambda text: re.sub(r"\D", "", replaced(text))
+    for phones in (["+12025550123", "+1 202-555-0123", "+1 (202) 555-0123"],
+                   ["+442079460958", "+44 20 7946 0958"], ["+37251234567", "+372 5123 4567"]):
+        assert len({digits(phone) for phone in phones}) == 1
+        assert digits(phones[0]) != phones[0][1:]
+    short, full = replaced("1.2.2001"), replaced("01.02.2001")
+    assert re.fullmatch(r"[1-9]\d?\.[1-9]\d?\.\d{4}", short)
+    assert [*map(int, short.split("."))] == [*map(int, full.split("."))]
+
+
+def test_long_unbroken_text_takes_time_in_proportion():
+    for part in ("a", "a.", "a1", "1", "a@", "1.", "+1"):
+        started = time.monotonic()
+        pseudonyms.replace_personal_data("x@ 1 " + part * (200_000 // len(part)), KEY)
+        assert time.monotonic() - started < 20
+
+
 def test_account_numbers_end_before_the_next_word():
     # Made-up account numbers with valid checksums.
     for number in ("ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "AT611904300234573201"):

@@ -32,32 +32,33 @@ def reply_paths(messages: DataFrame) -> DataFrame:
 
     One row per path and message: ``tree_id``, ``leaf_id``, ``message_id`` and
     ``up``, the number of messages below it on the path.  A message whose parent
-    is null or missing is a root.  Messages whose parents run in a circle belong
-    to no path.
+    is null or missing is a root.  Messages whose parents run in a circle, and replies
+    to these, belong to no path.
     """
     nodes = messages.select("tree_id", "message_id", "parent_id")
     ids = nodes.select("tree_id", F.col("message_id").alias("parent_id"))
     steps = checkpointed(nodes.join(ids, ["tree_id", "parent_id"]).select(
         "tree_id", "message_id", F.col("parent_id").alias("above_id")))
     parents = steps.select("tree_id", F.col("above_id").alias("message_id")).distinct()
-    # A root's path ends there: only paths with a root are whole.
-    roots = nodes.join(steps, ["tree_id", "message_id"], "leftanti").select("tree_id", "message_id")
-    paths = checkpointed(nodes.join(parents, ["tree_id", "message_id"], "leftanti").select(
+    leaves = nodes.join(parents, ["tree_id", "message_id"], "leftanti")
+    # Each level holds, of every message, the one twice as far above it as the last level.
+    levels, longest = [steps], nodes.groupBy("tree_id").count().agg(F.max("count")).first()[0] or 0
+    while 1 << len(levels) <= 2 * longest and not levels[-1].isEmpty():
+        onward = levels[-1].select("tree_id", F.col("message_id").alias("above_id"),
+                                   F.col("above_id").alias("next_id"))
+        levels.append(checkpointed(levels[-1].join(onward, ["tree_id", "above_id"]).select(
+            "tree_id", "message_id", F.col("next_id").alias("above_id"))))
+    # Whoever still has a message above after more steps than the tree has messages runs
+    # into a circle.
+    paths = leaves.join(levels[-1], ["tree_id", "message_id"], "leftanti").select(
         "tree_id", F.col("message_id").alias("leaf_id"), "message_id",
-        F.lit(0).cast("long").alias("up")))
-    reach, longest = 1, nodes.count()
-    while reach <= longest and not steps.isEmpty():
-        higher = paths.join(steps, ["tree_id", "message_id"]).select(
+        F.lit(0).cast("long").alias("up"))
+    for i, level in enumerate(levels[:-1]):
+        higher = paths.join(level, ["tree_id", "message_id"]).select(
             "tree_id", "leaf_id", F.col("above_id").alias("message_id"),
-            (F.col("up") + reach).alias("up"))
+            (F.col("up") + (1 << i)).alias("up"))
         paths = checkpointed(paths.unionByName(higher))
-        onward = steps.select("tree_id", F.col("message_id").alias("above_id"),
-                              F.col("above_id").alias("next_id"))
-        steps = checkpointed(steps.join(onward, ["tree_id", "above_id"]).select(
-            "tree_id", "message_id", F.col("next_id").alias("above_id")))
-        reach *= 2
-    whole = paths.join(roots, ["tree_id", "message_id"]).select("tree_id", "leaf_id")
-    return paths.join(whole, ["tree_id", "leaf_id"], "leftsemi")
+    return paths
 
 
 def format_trees(messages: DataFrame, branches: int | None = 1) -> DataFrame:
@@ -114,10 +115,11 @@ def read_loss(segments: Column) -> Column:
 def thread_messages(conversations: DataFrame) -> DataFrame:
     """Messages of linear conversations (conv_id, turn, role, text), each replying to the last.
 
-    Equal turns are ordered by role and text; a null turn comes first.
+    Equal turns are ordered by role and text; a null turn comes first.  Rows without a
+    conversation id belong to no conversation and are left out.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    numbered = conversations.select(
+    numbered = conversations.filter("conv_id is not null").select(
         F.col("conv_id").alias("tree_id"), F.row_number().over(order).cast("long").alias("message_id"),
         "role", "text")
     return numbered.withColumns({"parent_id": F.col("message_id") - 1,

@@ -68,10 +68,17 @@ def exact_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
 def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id",
                           text_column: str = "text", keep: str = "smallest") -> DataFrame:
-    """The rows of ``docs`` whose text no row with a preferred id has."""
+    """One row of each group of equal texts, the one with the preferred id.
+
+    Of rows that repeat an id and text one stays.
+    """
+    own_id = lambda column: F.coalesce(F.col(column).cast("long"), F.lit(-1 << 63))
+    text = normalised(F.coalesce(F.col(text_column).cast("string"), F.lit("")))
+    key = ["_kept_id", "_kept_text"]
     kept = exact_groups(docs, id_column, text_column, keep).filter("kept").select(
-        F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept, F.col(id_column).cast("long").eqNullSafe(F.col("_kept_id")), "leftsemi")
+        own_id("doc_id").alias(key[0]), F.col("text_sha256").alias(key[1]))
+    return docs.withColumns({key[0]: own_id(id_column), key[1]: F.sha2(text, 256)}).join(
+        kept, key, "leftsemi").dropDuplicates(key).drop(*key)
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

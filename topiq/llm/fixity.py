@@ -20,11 +20,20 @@ RANGE_BYTES = 1 << 20
 FAN_OUT = 16
 
 
-def warc_record(url: Column, payload: Column) -> Column:
-    """A resource record, without the empty lines that end it; null parts are empty."""
-    payload = F.coalesce(payload, F.lit(""))
+def warc_record(url: Column, payload: Column, date: Column) -> Column:
+    """A resource record, without the empty lines that end it; null parts are empty.
+
+    ``date`` is the time of capture.  The record's id comes from its address, time and
+    content, so that a replica has the same ones.
+    """
+    url, payload = F.coalesce(url, F.lit("")), F.coalesce(payload, F.lit(""))
+    time = F.to_utc_timestamp(date, F.current_timezone())
+    time = F.coalesce(F.date_format(time, "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.lit(""))
+    uuid = F.regexp_replace(F.md5(F.concat_ws("\n", url, time, payload)),
+                            "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
     return F.concat(
-        F.lit(VERSION + "WARC-Type: resource\r\nWARC-Target-URI: "), F.coalesce(url, F.lit("")),
+        F.lit(VERSION + "WARC-Type: resource\r\nWARC-Record-ID: <urn:uuid:"), uuid,
+        F.lit(">\r\nWARC-Date: "), time, F.lit("\r\nWARC-Target-URI: "), url,
         F.lit("\r\nContent-Type: text/html\r\nContent-Length: "),
         F.octet_length(payload).cast("string"), F.lit(RECORD_END), payload)
 
@@ -41,11 +50,14 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """``archive``, ``offset``, ``length`` and ``hash`` of every record of a replica.
 
     Offsets count uncompressed bytes.  Files are cut where a record begins, so a
-    damaged header changes the records around it and no others.
+    damaged header changes the records around it and no others.  Of a file that cannot
+    be decompressed to its end, the records before the damage are read.
     """
     mark = RECORD_END + VERSION
-    rows = spark.read.option("lineSep", mark).text(path).select(
-        F.col("archive").cast("string").alias("archive"),
+    # The folder's name, since a replica without records has no column for it.
+    archive = F.url_decode(F.regexp_extract(F.col("_metadata.file_path"), "archive=([^/]*)", 1))
+    rows = spark.read.option("lineSep", mark).option("ignoreCorruptFiles", True).text(path).select(
+        archive.alias("archive"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("at"),
         F.octet_length("value").cast("long").alias("length"),
@@ -80,7 +92,8 @@ def differing_records(one: list[DataFrame], other: list[DataFrame]) -> DataFrame
 
     ``status`` is ``changed``, or ``missing`` or ``added`` where only the first or
     only the second replica has a record at an offset.  What follows a record of
-    another length lies elsewhere and differs too.  Equal replicas give no rows.
+    another length lies elsewhere and differs too, and what follows damage that keeps a
+    file from being decompressed is missing.  Equal and empty replicas give no rows.
     """
     # A shorter tree's root stands for the same ranges on every higher level.
     height = max(len(one), len(other))

@@ -4,7 +4,7 @@ The pieces are those of a fixed public vocabulary.  Each language gives every
 piece a probability, learnt by expectation maximisation.  The probability of a
 word is the sum over all ways to cut it into pieces, found by the forward
 algorithm for all distinct words of a chunk at once, and a text is as probable
-as its words together.
+as its words together.  A word is a run of letters of any length.
 """
 
 from __future__ import annotations
@@ -13,17 +13,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topiq.llm.chars import Spans, runs, spaced_chunks
+from topiq.llm.sampling import sample_ids
 from topiq.llm.tokens import tokenizer_file
 from topiq.session import checkpointed
 
 TRAINING_ROWS = 500  # bound of the texts learnt from in each language, drawn by a hash of the id
 ROUNDS = 4  # of expectation maximisation
-LONGEST_PIECE = 12
-LONGEST_WORD = 32  # longer runs of letters are scored in parts
+SHORT_WORD = 32  # longest word that is scored together with others of its length
+BLOCK_LETTERS = 1 << 14  # of a longer word, whose pieces are looked up in one go
 UNKNOWN_LETTER = 1e-7  # probability of a letter that is no piece
 UNKNOWN = "und"
 
@@ -42,8 +43,8 @@ class Pieces:
         first = sorted(p[1:] for p in pieces if p[0] == "▁" and p[1:].isalpha())
         within = sorted(p for p in pieces if p.isalpha())
         self.tables, self.size = [], 0
+        self.longest = max(map(len, within))
         for names in (first, within):
-            names = [name for name in names if len(name) <= LONGEST_PIECE]
             hashes = np.array([Spans(np.array([*map(ord, name)], np.uint32)).hashes(
                 np.array([0]), np.array([len(name)]))[0] for name in names], np.uint64)
             order = np.argsort(hashes)
@@ -61,21 +62,10 @@ class Pieces:
         return rows[found], ids[at[found]]
 
 
-def _words(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the runs of letters, the long ones in parts."""
-    starts, ends = runs(_LETTERS[codes])
-    parts = -(-(ends - starts) // LONGEST_WORD)
-    if len(parts) and parts.max() > 1:
-        part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        starts = np.repeat(starts, parts) + part * LONGEST_WORD
-        ends = np.minimum(np.repeat(ends, parts), starts + LONGEST_WORD)
-    return starts, ends
-
-
 def _segments(spans: Spans, starts: np.ndarray, length: int, pieces: Pieces):
     """Every (from, to, words, pieces) by which words of one length can be cut."""
     for begin in range(length):
-        for end in range(begin + 1, min(length, begin + LONGEST_PIECE) + 1):
+        for end in range(begin + 1, min(length, begin + pieces.longest) + 1):
             hashes = spans.hashes(starts + begin, starts + end)
             if begin == 0:
                 yield 0, end, *pieces.find(hashes, first=True)
@@ -97,17 +87,87 @@ def _forward(segments: list, n_words: int, length: int, probabilities: np.ndarra
     return sums
 
 
+def _steps(spans: Spans, start: int, places: np.ndarray, pieces: Pieces,
+           probabilities: np.ndarray) -> np.ndarray:
+    """Probability of the pieces that end at each place of a long word, by their length.
+
+    The result is places x lengths x languages; places count from 1.
+    """
+    steps = np.zeros((len(places), pieces.longest, probabilities.shape[1]))
+    steps[:, 0] = UNKNOWN_LETTER
+    for size in range(1, pieces.longest + 1):
+        rows = np.flatnonzero(places >= size)
+        for first in (False, True):
+            some = rows[places[rows] == size] if first else rows
+            hashes = spans.hashes(start + places[some] - size, start + places[some])
+            found, ids = pieces.find(hashes, first)
+            np.add.at(steps, (some[found], size - 1), probabilities[ids])
+    return steps
+
+
+def _long_sums(spans: Spans, start: int, length: int, pieces: Pieces, probabilities: np.ndarray,
+               backward: bool = False) -> np.ndarray:
+    """Logs of the summed probabilities of a long word's beginnings, or ends: letters x languages.
+
+    Only the sums that one more piece can reach are held beside the result, and they are
+    scaled as they shrink.
+    """
+    languages, longest = probabilities.shape[1], pieces.longest
+    logs, scale = np.zeros((length + 1, languages)), np.zeros(languages)
+    near = np.zeros((longest, languages))  # the last sums, the latest first
+    near[0] = 1.0
+    for block in range(1, length + 1, BLOCK_LETTERS):
+        done = np.arange(block, min(block + BLOCK_LETTERS, length + 1))
+        if backward:
+            # A piece of a size that begins at a place ends that size further on.
+            ends = (length - done)[:, None] + np.arange(1, longest + 1)
+            places = np.arange(ends.min(), min(ends.max(), length) + 1)
+            table = _steps(spans, start, places, pieces, probabilities)
+            inside = np.minimum(ends, length) - places[0]
+            steps = table[inside, np.arange(longest)] * (ends <= length)[..., None]
+        else:
+            steps = _steps(spans, start, done, pieces, probabilities)
+        for at, step in zip(done.tolist(), steps):
+            total = (near * step).sum(0)
+            if total.min() < 1e-100:
+                scale += np.log(total)
+                near /= total
+                total = np.ones(languages)
+            near[1:] = near[:-1]
+            near[0] = total
+            logs[at] = np.log(total) + scale
+    return logs
+
+
+def _long_counts(spans: Spans, start: int, length: int, pieces: Pieces,
+                 probabilities: np.ndarray) -> np.ndarray:
+    """Expected pieces of a long word in one language."""
+    table, counts = probabilities[:, None], np.zeros(pieces.size)
+    before = _long_sums(spans, start, length, pieces, table)[:, 0]
+    after = _long_sums(spans, start, length, pieces, table, backward=True)[::-1, 0]
+    for size in range(1, min(pieces.longest, length) + 1):
+        for first in (False, True):
+            begins = np.arange(1 if first else length - size + 1)
+            found, ids = pieces.find(spans.hashes(start + begins, start + begins + size), first)
+            share = np.exp(before[begins[found]] + after[begins[found] + size] - before[-1])
+            counts += np.bincount(ids, share * probabilities[ids], pieces.size)
+    return counts
+
+
 def text_scores(texts: list[str | None], pieces: Pieces,
                 probabilities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Log-probability of each text in each language, and its number of words."""
     scores, n_words = np.zeros((len(texts), probabilities.shape[1])), np.zeros(len(texts), np.int64)
     for first, codes, cuts in spaced_chunks([text and text.lower() for text in texts]):
-        starts, ends = _words(codes)
+        starts, ends = runs(_LETTERS[codes])
         spans = Spans(codes)
         _, one, word = np.unique(spans.hashes(starts, ends), return_index=True, return_inverse=True)
         logs = np.empty((len(one), probabilities.shape[1]))
         lengths = (ends - starts)[one]
-        for length in np.unique(lengths):
+        for i in np.flatnonzero(lengths > SHORT_WORD):
+            logs[i] = _long_sums(spans, int(starts[one[i]]), int(lengths[i]), pieces,
+                                 probabilities)[-1]
+        for length in np.unique(lengths[lengths <= SHORT_WORD]):
             same = np.flatnonzero(lengths == length)
             segments = _segments(spans, starts[one[same]], int(length), pieces)
             logs[same] = np.log(_forward(segments, len(same), int(length), probabilities)[-1])
@@ -123,11 +183,14 @@ def _expected_counts(texts: list[str], pieces: Pieces, probabilities: np.ndarray
     """How often each piece occurs, over all segmentations by their probability."""
     counts = np.zeros(pieces.size)
     for _, codes, _ in spaced_chunks([text and text.lower() for text in texts]):
-        starts, ends = _words(codes)
+        starts, ends = runs(_LETTERS[codes])
         spans = Spans(codes)
         _, one, often = np.unique(spans.hashes(starts, ends), return_index=True, return_counts=True)
         lengths = (ends - starts)[one]
-        for length in np.unique(lengths):
+        for i in np.flatnonzero(lengths > SHORT_WORD):
+            counts += often[i] * _long_counts(spans, int(starts[one[i]]), int(lengths[i]), pieces,
+                                              probabilities)
+        for length in np.unique(lengths[lengths <= SHORT_WORD]):
             same = np.flatnonzero(lengths == length)
             segments = list(_segments(spans, starts[one[same]], int(length), pieces))
             before = _forward(segments, len(same), int(length), probabilities[:, None])[..., 0]
@@ -211,11 +274,9 @@ def held_out(id_column: Column) -> Column:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document of ``folder``, learnt from those not held out."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = docs.filter(F.col("lang").isNotNull() & ~held_out(F.col("doc_id"))).select(
-        "doc_id", "lang", F.row_number().over(order).alias("n")).filter(F.col("n") <= TRAINING_ROWS)
+    sample = sample_ids(docs.filter(~held_out(F.col("doc_id"))), TRAINING_ROWS, "lang")
     labelled = checkpointed(docs.select("doc_id", "text").join(
-        F.broadcast(sample.select("doc_id", "lang")), "doc_id").repartition(
+        F.broadcast(sample), "doc_id").repartition(
             spark.sparkContext.defaultParallelism))
     pieces = Pieces(tokenizer_file("piece_bpe_32k.model"))
     return identify(docs, train(labelled, pieces), pieces).select(

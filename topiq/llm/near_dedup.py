@@ -8,8 +8,8 @@ whole band of components are compared exactly, and linked texts form groups.
 
 Within a band's bucket all texts are first compared with one of them only.
 What that links needs no more comparing among itself.  Buckets whose texts are
-still apart then go through a second round, which compares the rest of their
-pairs in blocks of bounded size and gives only the links that join groups.  So a
+still apart then go through a second round, which compares those outside the largest
+group with all others in blocks of bounded size, and gives only the links that join groups.  So a
 bucket of n copies costs n comparisons, and no group is missed.
 """
 
@@ -209,20 +209,34 @@ def _joining_links(texts: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def _second_links(apart: DataFrame, bags: DataFrame) -> DataFrame:
-    """Links between texts that share a band (band, doc_id, label) but no label yet."""
-    mixed = apart.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"),
-                                      F.count("*").alias("n")).filter("low < high")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    placed = apart.join(mixed.select("band", blocks.alias("blocks")), "band").withColumn(
-        "block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-    # Every two blocks of a bucket meet in one task.
-    other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
-        F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block"))))
-    placed = placed.withColumn("other", other).select(
+def _in_blocks(apart: DataFrame) -> DataFrame:
+    """Texts that share a band (band, doc_id, label) in pairs of blocks, ``one`` and ``two``.
+
+    The texts of a bucket's largest label need no comparing among themselves, so their
+    blocks meet only those of the other texts, and all of these meet each other.  A few
+    texts beside n copies make about n rows.
+    """
+    labels = apart.groupBy("band", "label").agg(F.count("*").alias("n"))
+    mixed = labels.groupBy("band").agg(F.max(F.struct("n", "label")).alias("largest"),
+                                       F.sum("n").alias("n")).filter("largest.n < n")
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    placed = apart.join(mixed.select(
+        "band", F.col("largest.label").alias("largest"),
+        blocks(F.col("n") - F.col("largest.n")).alias("others"),
+        blocks(F.col("largest.n")).alias("own")), "band")
+    hashed, inside = F.xxhash64("doc_id"), F.col("label") == F.col("largest")
+    placed = placed.withColumn("block", F.when(
+        inside, F.col("others") + F.pmod(hashed, "own")).otherwise(F.pmod(hashed, "others")).cast("int"))
+    met = F.when(inside, F.sequence(F.lit(0), F.col("others") - 1)).otherwise(F.array_remove(
+        F.sequence(F.lit(0), F.col("others") + F.col("own") - 1), F.col("block")))
+    return placed.withColumn("other", F.explode(met)).select(
         "band", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"),
         "doc_id", "label")
-    return placed.join(bags, "doc_id").groupBy("band", "one", "two").applyInArrow(
+
+
+def _second_links(apart: DataFrame, bags: DataFrame) -> DataFrame:
+    """Links between texts that share a band but no label yet."""
+    return _in_blocks(apart).join(bags, "doc_id").groupBy("band", "one", "two").applyInArrow(
         _joining_links, "a long, b long")
 
 

@@ -34,7 +34,8 @@ OTHER_NUMBER = (r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)|\d{4}-\d{2}-\d{2}(?!\d)"
 PATTERNS = {
     "secret": r"""\b(?:token|secret|password|passwd|api[_-]?key)["']?\s*[=:]\s*["'][^"'\s]{8,}["']"""
               r"|\b[0-9a-f]{32,128}\b|\bAKIA[0-9A-Z]{16}\b",
-    "email": r"[a-z0-9][a-z0-9._%+-]*@[a-z0-9-]+(?:\.[a-z0-9-]+)*\.[a-z]{2,}",
+    # A name has 64 characters at most; without the bound long runs would be read again and again.
+    "email": r"[a-z0-9][a-z0-9._%+-]{0,63}@[a-z0-9-]+(?:\.[a-z0-9-]+)*\.[a-z]{2,}",
     "iban": r"\b[a-z]{2}\d{2}(?: ?[a-z0-9]{4}){2,7}(?: ?[a-z0-9]{1,3})?\b",
     "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "date": r"(?<![\d/.-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}(?P<mark>[/.-])\d{1,2}(?P=mark)\d{4})(?![\d/-])",
@@ -56,6 +57,10 @@ IBAN_LENGTHS = {country: length for length, countries in {
     27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
     30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 
+# Country codes of two digits; 1 and 7 have one, all others three.
+TWO_DIGIT_CODES = set("20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 "
+                      "60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98".split())
+
 # Most digits after the country code, where a country sets them; all digits are at most 15.
 PHONE_DIGITS = {code: digits for digits, codes in {
     8: "45 47 65", 9: "33 34 41 31 32 48 61 351 353 380 420 421 972",
@@ -158,18 +163,25 @@ def _date(text: str, key: bytes) -> str | None:
             return None
         days = (LAST_DAY - FIRST_DAY).days + 1
         new = FIRST_DAY + datetime.timedelta(permute((day - FIRST_DAY).days, days, key, "date"))
-        parts = dict(zip(order, (f"{new.year:04d}", f"{new.month:02d}", f"{new.day:02d}"),
-                         strict=True))
+        width = 1 if re.search(r"(?<!\d)\d(?!\d)", text) else 2  # days and months may go without 0
+        parts = dict(zip(order, (f"{new.year:04d}", f"{new.month:0{width}d}",
+                                 f"{new.day:0{width}d}"), strict=True))
         return marks[0].join(parts[i] for i in range(3))
     return None
 
 
+def _code_length(digits: str) -> int:
+    """Digits of the country code that an international number begins with."""
+    return 1 if digits[0] in "17" else 2 if digits[:2] in TWO_DIGIT_CODES else 3
+
+
 def _phone(text: str, key: bytes) -> str:
-    # The country code tells no person and stays.
-    code = re.match(r"\+\d{1,3}(?=\D)|", text)[0]
-    digits = re.sub(r"\D", "", text[len(code):])
-    new = permute(int(digits), 10 ** len(digits), key, "phone")
-    return code + _put_digits(text[len(code):], f"{new:0{len(digits)}d}")
+    digits = re.sub(r"\D", "", text)
+    # The country code tells no person and stays, wherever the gaps are.
+    code = digits[:_code_length(digits)] if text[0] == "+" else ""
+    rest = digits[len(code):]
+    new = permute(int(rest), 10 ** len(rest), key, "phone")
+    return _put_digits(text, f"{code}{new:0{len(rest)}d}")
 
 
 def _person_number(text: str, key: bytes) -> str:
