@@ -1,7 +1,9 @@
 """Training-data pipeline over a documents table: filter, deduplicate, mask and pack.
 
 Each stage takes ``(spark, docs, folder)`` and returns a DataFrame that is written
-as Parquet and read again as the next stage's documents.
+as Parquet and read again as the next stage's documents.  Ids are unique but for rows
+that are repeated as a whole, of which one stays.  A document without an id gets one in
+the first stage.
 """
 
 from __future__ import annotations
@@ -9,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topiq.llm.exact_dedup import drop_exact_duplicates
 from topiq.llm.near_dedup import near_duplicate_groups
@@ -24,7 +27,15 @@ def _only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return docs.join(verdicts.filter("kept").select("doc_id"), "doc_id", "leftsemi")
 
 
+def _identified(docs: DataFrame) -> DataFrame:
+    """``docs`` with a negative id, a hash of the other columns, where a document has none."""
+    others = [F.to_json(F.struct(*[name for name in docs.columns if name != "doc_id"]))]
+    hashed = -F.abs(F.shiftright(F.xxhash64(*others), 1)) - 1
+    return docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), hashed))
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    docs = _identified(docs)
     return _only(docs, judged(docs))
 
 
