@@ -42,7 +42,7 @@ def test_each_stage_keeps_what_it_should(spark, tmp_path):
     masked = spark.read.parquet(f"{tmp_path}/personal data")
     assert masked.filter("doc_id is null").count() == 0
     assert masked.filter(F.col("text").contains("555-0123")).count() == 0
-    assert masked.filter("doc_id < 0").count() == 2
+    assert masked.filter(F.col("doc_id") >= 1 << 62).count() == 2
     tokenizer = WordTokenizer(tokenizer_file("word_bpe_49k.json"))
     lengths = {r.doc_id: r.n for r in docs.groupBy("doc_id").agg(F.sum("length").alias("n")).collect()}
     assert lengths == {r.doc_id: len(tokenizer.encode(r.text)) + 1 for r in masked.collect()}
