@@ -28,9 +28,12 @@ def _only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def _identified(docs: DataFrame) -> DataFrame:
-    """``docs`` with a negative id, a hash of the other columns, where a document has none."""
+    """``docs`` with an id from 2 ** 62 up, a hash of the other columns, where one has none.
+
+    The id is larger than usual ones, so that of equal documents one with an own id stays.
+    """
     others = [F.to_json(F.struct(*[name for name in docs.columns if name != "doc_id"]))]
-    hashed = -F.abs(F.shiftright(F.xxhash64(*others), 1)) - 1
+    hashed = F.shiftrightunsigned(F.xxhash64(*others), 2) + F.lit(1 << 62)
     return docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), hashed))
 
 
