@@ -150,3 +150,17 @@ def test_tables_take_new_columns_and_rows_by_name(spark, workspace):
     assert sorted(map(tuple, spark.table(table).collect())) == [(1, "a", None), (2, None, 3)]
     with pytest.raises(ValueError, match="no column w"):
         append_rows(spark.createDataFrame([(1,)], "w int"), table)
+
+
+def test_only_imports_with_another_configuration_are_read_again(spark, folder, workspace):
+    inputs = ws.read_inputs(spark, folder)
+    ws.import_contents(spark, workspace, inputs)
+    assert ws.reimport_changed(spark, workspace, inputs).count() == 0
+    spaced = F.when(F.col("import_id") == "One", F.replace("params", F.lit(": "), F.lit(" :  ")))
+    other = F.when(F.col("import_id") == "one", F.replace("params", F.lit("yyyy-MM"), F.lit("yyyy/MM")))
+    changed = ws.Inputs(inputs.posts, inputs.attachments.withColumn(
+        "params", F.coalesce(spaced, other, "params")), inputs.assignments)
+    assert [r.content_group for r in ws.reimport_changed(spark, workspace, changed).collect()] == ["one"]
+    dated = spark.table(workspace.table("norm_contents")).where("dim_2 is not null")
+    assert {r.content_group for r in dated.collect()} == {"One", IMPORTS[2][1]}
+    assert ws.reimport_changed(spark, workspace, changed).count() == 0

@@ -180,6 +180,11 @@ def describe_hierarchy(samples: DataFrame, sizes: DataFrame, prompts: DataFrame
                         "small", F.concat_ws(JOINER, F.transform("_k", lambda k: k["description"]))
                         .alias("text"))
                 .withColumn(LEVEL, F.lit(lvl)))
+        # A topic without a described child is described from its own sample.
+        alone = cur_in.where(F.col(LEVEL) == lvl).join(
+            kids.select("content_group", "content_topic"), ["content_group", "content_topic"],
+            "left_anti")
+        kids = kids.unionByName(alone)
         cur = checkpointed(describe(kids).join(s.select(*TOPIC, "content_topic_ancestor"), TOPIC))
         out.append(cur)
     res = out[0]

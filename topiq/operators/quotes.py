@@ -8,9 +8,14 @@ into its months and joining on the month (an equi-join, no range join).
 
 from __future__ import annotations
 
+import math
+import sys
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topiq.session import checkpointed
+
 BAR_COLS = ["open", "high", "low", "close", "volume"]
 AMOUNT, MAX_QTY, MIN_VOLUME, N_GROUPS = 5000.0, 40000, 1000000, 10
 
@@ -167,15 +172,67 @@ def best_candidate(loaded: DataFrame, amount: float = AMOUNT, max_qty: int = MAX
                        (F.lit(amount) - F.col("b.qty") * F.col("b.open")).alias("balance"))
 
 
+SPLITS = 1000  # ranges that a round of the quartile search cuts each remaining range into
+LARGEST = sys.float_info.max
+
+
+def _ranked_values(values: DataFrame, ranks: dict[tuple[str, float], int]) -> dict:
+    """The value at each rank, counted from 1, of a column's values in ascending order.
+
+    ``values`` holds each distinct value ``v`` of a ``column_name`` with its count ``n``, and
+    ``ranks`` is keyed by (column, share).  Every round counts the values in equal ranges
+    between the least and the largest that may have the rank, and goes on in the range that
+    holds it.  Only these counts reach the driver, and no task holds a column.
+    """
+    ends = {row.column_name: (row.low, row.high) for row in values.groupBy("column_name").agg(
+        F.min("v").alias("low"), F.max("v").alias("high")).collect()}
+    # Least and largest value that may have the rank, and the number of values before them.
+    found = {key: (*ends[key[0]], 0) for key in ranks}
+    finite = lambda x: min(max(x, -LARGEST), LARGEST) if x == x else LARGEST
+    v = F.greatest(F.least(F.col("v"), F.lit(LARGEST)), F.lit(-LARGEST))
+    while unsettled := [key for key, (low, high, _) in found.items()
+                        if not (low == high or low != low)]:
+        ranges = []
+        for column, share in unsettled:
+            low, high, _ = found[column, share]
+            # Halves, since the difference of the ends may be beyond a double.
+            start, width = finite(low) / 2, finite(high) / 2 - finite(low) / 2
+            place = F.floor((v / 2 - start) / (width or 1.0) * SPLITS)
+            ranges.append(F.when(
+                (F.col("column_name") == column) & F.col("v").between(low, high),
+                F.struct(F.lit(share).alias("share"),
+                         F.when(F.col("v") == low, -1).otherwise(place).alias("place"))))
+        counts = values.select("column_name", "v", "n", F.explode(F.array_compact(
+            F.array(*ranges))).alias("at")).groupBy("column_name", "at.share", "at.place").agg(
+                F.sum("n").alias("n"), F.min("v").alias("low"), F.max("v").alias("high"))
+        before = {key: found[key][2] for key in unsettled}
+        for row in sorted(counts.collect(), key=lambda row: row.place):
+            key = row.column_name, row.share
+            if before[key] < ranks[key] <= before[key] + row.n:
+                found[key] = row.low, row.high, before[key]
+            before[key] += row.n
+    return {key: low for key, (low, _, _) in found.items()}
+
+
 def column_profile(quotes: DataFrame, cols=tuple(BAR_COLS)) -> DataFrame:
-    """Count, nulls, mean, sample deviation, min, exact quartiles and max per column."""
+    """Count, nulls, mean, sample deviation, min, exact quartiles and max per column.
+
+    A quartile q is the value at rank ceil(q * n) of the n non-null values.
+    """
     long = quotes.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v"))
         for c in cols])).alias("x")).select("x.*")
-    return long.groupBy("column_name").agg(
+    summary = long.groupBy("column_name").agg(
         F.count("v").alias("n"), F.count(F.when(F.col("v").isNull(), 1)).alias("nulls"),
         F.avg("v").alias("mean"), F.stddev_samp("v").alias("stddev"), F.min("v").alias("min"),
-        F.expr("percentile_disc(0.25) within group (order by v)").alias("q25"),
-        F.expr("percentile_disc(0.5) within group (order by v)").alias("q50"),
-        F.expr("percentile_disc(0.75) within group (order by v)").alias("q75"),
-        F.max("v").alias("max"))
+        F.max("v").alias("max")).collect()
+    values = checkpointed(long.where("v is not null").groupBy("column_name", "v").agg(
+        F.count(F.lit(1)).alias("n")))
+    shares = (0.25, 0.5, 0.75)
+    ranked = _ranked_values(values, {(row.column_name, share): math.ceil(share * row.n)
+                                     for row in summary if row.n for share in shares})
+    return quotes.sparkSession.createDataFrame(
+        [(row.column_name, row.n, row.nulls, row.mean, row.stddev, row.min,
+          *[ranked.get((row.column_name, share)) for share in shares], row.max) for row in summary],
+        "column_name string, n bigint, nulls bigint, mean double, stddev double, min double, "
+        "q25 double, q50 double, q75 double, max double")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topiq.operators import assignments, clustering, describe, embed, vectors
+from topiq.operators import assignments, clustering, describe, embed, peaks, vectors
 from topiq.plans import common
+from topiq.session import checkpointed
 from topiq.sources import config as cfg
 from topiq.sources.tables import read_table
 
@@ -85,6 +86,12 @@ def describe_topics(spark: SparkSession, base: str, model=None, seed: int = 42)
     return describe.describe_hierarchy(samples, sizes, topic_prompts(spark, base), model=model)
 
 
+def topic_peak_days(spark: SparkSession, base: str) -> DataFrame:
+    """The day each topic was discussed most, with that day's authors and terms."""
+    content = checkpointed(common.content_rows(spark, base))
+    return peaks.peak_days(content, checkpointed(common.clean_assignments(spark, base, content)))
+
+
 def kmeans_topics(spark: SparkSession, base: str, k: int = 20, seed: int = 1) -> DataFrame:
     """Flat k-means topics of each import's chunk vectors."""
     return clustering.kmeans_topics(vectors.clean_vectors(read_table(spark, base, "chunk_vectors")),

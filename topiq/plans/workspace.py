@@ -123,6 +123,55 @@ def reload_import(spark: SparkSession, base: Source, workspace: Database, projec
     store_results(spark, workspace, read_inputs(spark, base, project_id, import_id), scope)
 
 
+CONFIGS = "import_configs"
+
+
+def config_texts(attachments: DataFrame) -> DataFrame:
+    """``content_group`` and ``config``: format and mapping of each import's valid configuration.
+
+    Texts are equal where the values are, whatever the order of keys and the white space.
+    """
+    params = F.try_parse_json("params")
+    part = lambda path: F.to_json(F.try_variant_get(params, path, "variant"))
+    return resolve_import_config(attachments).where("attachment_id is not null").select(
+        F.col("import_id").alias("content_group"), "attachment_id").join(
+            attachments.select("attachment_id", F.concat_ws("\n", part("$.format"), part("$.mapping"))
+                               .alias("config")), "attachment_id").drop("attachment_id")
+
+
+def import_contents(spark: SparkSession, workspace: Database, inputs: Inputs) -> None:
+    """Import the posts of ``inputs`` into the content and dimension-value tables.
+
+    The configuration that each import was read with is kept beside them, null where
+    there was no valid one.
+    """
+    scopes = checkpointed(covered_scopes(inputs.posts))
+    content = checkpointed(contents.content_chunks(
+        inputs.posts, resolve_import_config(inputs.attachments)))
+    configs = checkpointed(scopes.join(config_texts(inputs.attachments), "content_group", "left"))
+    for table, rows in (("norm_contents", content),
+                        ("norm_content_dims", checkpointed(contents.dimension_values(content))),
+                        (CONFIGS, configs)):
+        replace_scopes(spark, rows, workspace.table(table), SCOPE, scopes)
+
+
+def reimport_changed(spark: SparkSession, workspace: Database, inputs: Inputs) -> DataFrame:
+    """Import those imports again whose configuration differs from the stored one.
+
+    Returns their scopes.  Posts of other imports are not processed, and a second run
+    finds nothing to do.
+    """
+    stored = spark.table(workspace.table(CONFIGS)).withColumnRenamed("config", "stored")
+    now = covered_scopes(inputs.posts).join(
+        config_texts(inputs.attachments), "content_group", "left")
+    changed = checkpointed(now.join(stored.select("content_group", "stored", F.lit(True).alias("old")),
+                                    "content_group", "left").where(
+        F.col("old").isNull() | ~F.col("config").eqNullSafe(F.col("stored"))).select(*SCOPE))
+    if not changed.isEmpty():
+        import_contents(spark, workspace, inputs.of_imports(changed))
+    return changed
+
+
 def author_name(author: Column) -> Column:
     """An author's name, however it is padded or capitalised."""
     return F.lower(F.regexp_replace(author, r"^\s+|\s+$", ""))
