@@ -26,7 +26,7 @@ MAX_REPEAT_PERCENT = 50
 
 CORE_SHARE = 0.75  # rows of a group that its estimate is made from
 REJECT_PROBABILITY = 1e-6  # of a document of a normally distributed group
-MIN_GROUP_ROWS = 100  # smaller groups are judged with their language, or with all documents
+MIN_GROUP_ROWS = 100  # smaller groups are judged by that of their language, or of all documents
 SETTLED = 1e-3  # largest fall of a log-determinant that ends the concentration steps
 
 SALTS = 64  # parts that the rows of one group are dealt over when they meet its estimate
@@ -181,7 +181,7 @@ def robust_distances(rows: DataFrame, names: list[str], floors: list[float],
             *rows.columns, "distance")
 
 
-def _with_groups(rows: DataFrame) -> DataFrame:
+def _with_groups(rows: DataFrame, least_rows: int = MIN_GROUP_ROWS) -> DataFrame:
     """``rows`` once for each ``group`` they belong to, of ``group_rows`` rows.
 
     ``judges`` marks the group that judges the row: the narrowest of its language
@@ -192,7 +192,7 @@ def _with_groups(rows: DataFrame) -> DataFrame:
             for level, names in enumerate((["lang", "source"], ["lang"], []))]
     rows = rows.withColumn("narrow", keys[0])
     narrow = rows.groupBy("narrow", keys[1].alias("middle")).agg(F.count("*").alias("n_narrow"))
-    few = lambda name: F.col(name) < MIN_GROUP_ROWS
+    few = lambda name: F.col(name) < least_rows
     middle = narrow.groupBy("middle").agg(F.sum("n_narrow").alias("n_middle"),
                                           F.max(few("n_narrow")).alias("middle_needed"))
     sizes = checkpointed(narrow.join(middle, "middle"))
@@ -208,14 +208,17 @@ def _with_groups(rows: DataFrame) -> DataFrame:
     return _with_group(rows, sizes, "narrow").select(*rows.columns, F.inline("groups")).drop("narrow")
 
 
-def judged(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def judged(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+           least_rows: int = MIN_GROUP_ROWS) -> DataFrame:
     """Counts and verdict of every row of ``docs``.
 
     ``base_failed`` marks texts with fewer than 50 words or with more than half
     of their words in repeated windows; ``distance`` is null for these.  ``kept``
     is false for them and for outliers.  Null languages and sources are values
-    like any other.  Where all documents together are too few to estimate from,
-    only the fixed limits decide.
+    like any other.  ``judged_by`` names the group whose estimate decided: language and
+    source, or a wider one where that has fewer than ``least_rows`` rows.  Where all
+    documents together are fewer, only the fixed limits decide and it is null.  Repeated
+    rows and equal texts count each and are judged alike; other columns are left out.
     """
     column = lambda name: (F.col(name).cast("string") if name in docs.columns
                            else F.lit(None).cast("string")).alias(name)
@@ -227,20 +230,21 @@ def judged(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
         "base_failed", (F.col("n_words") < MIN_WORDS)
         | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))))
     measures = statistics()
-    passed = checkpointed(_with_groups(rows.filter(~F.col("base_failed"))).withColumns(
+    passed = checkpointed(_with_groups(rows.filter(~F.col("base_failed")), least_rows).withColumns(
         {name: value for name, (value, _) in measures.items()}))
-    enough = F.col("group_rows") >= MIN_GROUP_ROWS
+    enough = F.col("group_rows") >= least_rows
     distances = robust_distances(passed.filter(enough), list(measures),
                                  [floor for _, floor in measures.values()], "group").filter("judges")
     limit = chi_square_quantile(1 - REJECT_PROBABILITY, len(measures))
     columns = ["doc_id", *COUNTS, "base_failed"]
     unjudged = rows.filter("base_failed").select(*columns).unionByName(
-        passed.filter(~enough).select(*columns)).withColumn("distance", F.lit(None).cast("double"))
-    return distances.select(*columns, "distance").unionByName(unjudged).withColumn(
+        passed.filter(~enough).select(*columns)).withColumns({
+            "distance": F.lit(None).cast("double"), "judged_by": F.lit(None).cast("string")})
+    return distances.select(*columns, "distance", F.col("group").alias("judged_by")).unionByName(unjudged).withColumn(
         "kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(True)))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and quality verdict of every document of ``folder``."""
     return judged(spark.read.parquet(f"{folder}/documents.parquet")).select(
-        "doc_id", *COUNTS, "base_failed", "kept", "distance")
+        "doc_id", *COUNTS, "base_failed", "kept", "distance", "judged_by")
