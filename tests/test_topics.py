@@ -200,3 +200,15 @@ def test_an_emptied_label_takes_the_farthest_point(spark):
                                  "content_group string, label int, sw double, swv array<double>")
     got = {r["label"]: r["c"] for r in clustering._moved(cent, part, ["content_group"]).collect()}
     assert got == {0: [1.0], 1: [3.0]}
+
+
+def test_groups_settle_at_different_steps(spark):
+    """A group that has settled takes no part in the steps another one still needs."""
+    rng = np.random.default_rng(3)
+    rows = [("large", i, rng.standard_normal(4).tolist(), 1.0) for i in range(600)]
+    rows += [("small", i, [float(i)] * 4, 1.0) for i in range(3)]
+    pts = spark.createDataFrame(rows, "content_group string, pid long, v array<double>, w double")
+    found, centres = clustering.kmeans_groups(pts, ["content_group"], 4, seed=2, bucket_rows=40)
+    counts = lambda df: {r[0]: r[1] for r in df.groupBy("content_group").count().collect()}
+    assert counts(found) == {"large": 600, "small": 3}
+    assert counts(centres) == {"large": 4, "small": 3}
