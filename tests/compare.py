@@ -48,3 +48,8 @@ def assert_same_rows(got, want, limit: int = 5):
     only_want = [r for r in want if r not in gs][:limit]
     raise AssertionError(f"{len(got)} rows vs {len(want)} expected; "
                          f"only in result: {only_got}; only expected: {only_want}")
+
+
+def planned(df) -> str:
+    """The physical plan that ``df`` starts with."""
+    return df._jdf.queryExecution().executedPlan().toString()
