@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import os
 
 import numpy as np
@@ -212,3 +213,16 @@ def test_groups_settle_at_different_steps(spark):
     counts = lambda df: {r[0]: r[1] for r in df.groupBy("content_group").count().collect()}
     assert counts(found) == {"large": 600, "small": 3}
     assert counts(centres) == {"large": 4, "small": 3}
+
+
+def test_hierarchy_of_imports_that_settle_at_different_steps(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "kmeans_groups",
+                        functools.partial(clustering.kmeans_groups, bucket_rows=40))
+    rng = np.random.default_rng(3)
+    rows = [("p", "large", i, 0, rng.standard_normal(4).tolist()) for i in range(600)]
+    rows += [("p", "small", i, 0, [1.0, float(i), 0.0, 0.0]) for i in range(3)]
+    clean = spark.createDataFrame(rows, "project_id string, content_group string, line_no long, "
+                                        "line int, v array<double>")
+    found = clustering.topic_hierarchy(clean, levels=(2, 4), seed=2)
+    assert found.groupBy("content_group").count().orderBy("content_group").collect() == [
+        ("large", 1200), ("small", 6)]
