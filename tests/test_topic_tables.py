@@ -7,7 +7,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from topiq.operators import assignments, describe, dims, embed, quotes, series, terms, vectors
+from topiq.operators import (assignments, describe, dims, embed, pca, quotes, series, terms,
+                             vectors)
 
 KEY = "project_id string, content_group string, line_no bigint, line int, "
 CLEAN = KEY + "content_topic_clusters int, content_topic int, content_topic_ancestor int"
@@ -137,3 +138,18 @@ def test_quartiles_are_values_at_their_rank(spark, monkeypatch):
         assert (row.n, row.nulls) == (len(known), len(values) - len(known))
         expected = [known[-(-len(known) * q // 4) - 1] if known else None for q in (1, 2, 3)]
         assert [row.q25, row.q50, row.q75] == expected
+
+
+def test_blocks_of_cross_products_follow_the_entries(spark):
+    x = np.random.default_rng(3).integers(0, 3, (40, 6)).astype(float)
+    entries = spark.createDataFrame(
+        [("g", f"r{i}", int(j), float(x[i, j])) for i, j in zip(*np.nonzero(x))],
+        "content_group string, row string, i int, v double").repartition(8)
+    whole = pca.sparse_gram(entries, ["content_group"], "row", "i", "v").collect()
+    parts = pca.sparse_gram(entries, ["content_group"], "row", "i", "v", part_entries=40).collect()
+    assert len(whole) == 1 and 1 < len(parts) <= np.ceil(np.count_nonzero(x) / 40)
+    for blocks in (whole, parts):
+        found = np.zeros((6, 6))
+        for block in blocks:
+            found[np.ix_(block.ids, block.ids)] += np.reshape(block.s, (len(block.ids), -1))
+        assert np.allclose(found, x.T @ x)
