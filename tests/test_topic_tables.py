@@ -6,6 +6,7 @@ All texts and ids below are made up for the tests.
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from topiq.operators import (assignments, describe, dims, embed, pca, quotes, series, terms,
                              vectors)
@@ -153,3 +154,22 @@ def test_blocks_of_cross_products_follow_the_entries(spark):
         for block in blocks:
             found[np.ix_(block.ids, block.ids)] += np.reshape(block.s, (len(block.ids), -1))
         assert np.allclose(found, x.T @ x)
+
+
+@pytest.mark.parametrize("query", [describe.describe_hierarchy, describe.topic_layers])
+def test_samples_are_read_once_for_all_levels(spark, query):
+    topic = "project_id string, content_group string, content_topic_clusters int, content_topic int, "
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        read.add(1)
+        return text
+
+    rows = [("p", "g", 5, 0, "one text"), ("p", "g", 5, 1, "two texts"), ("p", "g", 2, 0, "both")]
+    samples = spark.createDataFrame(rows, topic + "text string").withColumn(
+        "text", F.udf(counted, "string").asNondeterministic()("text"))
+    sizes = spark.createDataFrame(
+        [("p", "g", 5, 0, 0, 4, 9), ("p", "g", 5, 1, 0, 5, 9), ("p", "g", 2, 0, None, 9, 9)],
+        topic + "content_topic_ancestor int, topic_size bigint, total_size bigint")
+    assert query(samples, sizes, levels=(2, 5)).count() == 3
+    assert read.value == 3

@@ -59,6 +59,7 @@ def roll_up(leaf: DataFrame, sizes: DataFrame, levels: Sequence[int], text_col:
     """
     levels = sorted(levels, reverse=True)
     s = sizes.select("project_id", *TOPIC, "content_topic_ancestor", "topic_size")
+    leaf = checkpointed(leaf)  # every level reads it
     finest = levels[0]
     # each finished level is written once: the next level and the final union
     # both read it, so nothing finer is recomputed per coarser level
@@ -159,6 +160,7 @@ def describe_hierarchy(samples: DataFrame, sizes: DataFrame, prompts: DataFrame
     else:
         cur_in = cur_in.select("*", *[F.lit(None).cast("string").alias(c)
                                       for c in ("large", "medium", "small")])
+    cur_in = checkpointed(cur_in)  # every level reads it
 
     def describe(x: DataFrame) -> DataFrame:
         if model is None:
