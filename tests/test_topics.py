@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from topiq.operators import assignments, clustering, vectors
+from topiq.operators import assignments, clustering, describe, vectors
 from topiq.plans import topics
 from topiq.sources.tables import read_table, replace_scopes
 
@@ -226,3 +226,13 @@ def test_hierarchy_of_imports_that_settle_at_different_steps(spark, monkeypatch)
     found = clustering.topic_hierarchy(clean, levels=(2, 4), seed=2)
     assert found.groupBy("content_group").count().orderBy("content_group").collect() == [
         ("large", 1200), ("small", 6)]
+
+
+def test_only_topics_without_finer_ones_are_lowest(spark):
+    sizes = spark.createDataFrame(
+        [("g", 20, 0, None), ("g", 20, 1, None), ("g", 60, 5, 0), ("g", 60, 6, 0), ("g", 180, 7, 5),
+         ("h", 20, 0, None)],
+        "content_group string, content_topic_clusters int, content_topic int, "
+        "content_topic_ancestor int")
+    assert sorted(map(tuple, describe.lowest_topics(sizes).collect())) == [
+        ("g", 20, 1), ("g", 60, 6), ("g", 180, 7), ("h", 20, 0)]

@@ -49,6 +49,15 @@ def topic_samples(contents: DataFrame, clean: DataFrame, sizes: DataFrame, n: in
                     F.concat_ws(JOINER, F.transform("_s", lambda x: x["content"])).alias("text")))
 
 
+def lowest_topics(sizes: DataFrame, levels: Sequence[int] = (20, 60, 180, 500)) -> DataFrame:
+    """Topics without a finer topic below them, whose own samples a roll-up starts from."""
+    levels = sorted(levels)
+    coarser = F.create_map(*[F.lit(x) for pair in zip(levels[1:], levels) for x in pair])
+    parents = sizes.select("content_group", coarser[F.col(LEVEL)].alias(LEVEL),
+                           F.col("content_topic_ancestor").alias("content_topic"))
+    return sizes.select(*TOPIC).join(parents, TOPIC, "left_anti")
+
+
 def roll_up(leaf: DataFrame, sizes: DataFrame, levels: Sequence[int], text_col: str = "text"
             ) -> DataFrame:
     """Texts per topic at every level: a coarser topic joins its children's texts.
