@@ -3,6 +3,8 @@
 All texts and ids below are made up for the tests.
 """
 
+import hashlib
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -62,6 +64,22 @@ def test_loadings_keep_topics_without_a_value(spark):
     assert tuple(rows[3])[7:] == (0, 0, None, None)
 
 
+def test_matrix_has_a_cell_for_every_value_and_topic(spark):
+    contents = spark.createDataFrame(
+        [("p", "g", i, 0, value) for i, value in enumerate(["a", "a", "A", None, "a", "A"])],
+        KEY + "dim_1 string")
+    # One chunk has a topic without a number.
+    clean = spark.createDataFrame([("p", "g", i, 0, 20, topic, None)
+                                   for i, topic in enumerate([7, 7, 5, 9, None, 5])], CLEAN)
+    matrix = dims.dim_topic_matrix(dims.dim_topic_counts(contents, clean), clean)
+    ids = {hashlib.sha1(value.encode()).hexdigest(): value for value in "aA"}
+    cells = [(ids[r.dimension_id], r.content_topic, r.n, r.value_total, r.proportion)
+             for r in matrix.collect()]
+    assert sorted(cells, key=str) == [
+        ("A", 5, 2, 2, 1.0), ("A", 7, 0, 2, 0.0), ("A", 9, 0, 2, 0.0), ("a", 5, 0, 3, 0.0),
+        ("a", 7, 2, 3, 2 / 3), ("a", 9, 0, 3, 0.0), ("a", None, 1, 3, 1 / 3)]
+
+
 def test_chunks_are_scored_against_the_mean_of_their_topic(spark):
     points = np.random.default_rng(0).normal(size=(9, 3))
     clean = spark.createDataFrame([("p", "g", i, 0, v.tolist()) for i, v in enumerate(points)],
