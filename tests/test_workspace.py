@@ -109,6 +109,27 @@ def test_erased_authors_leave_no_trace(spark, folder, workspace):
     assert not [r.value for r in values if r.value.strip().lower() == "ann"]
 
 
+def test_posts_without_an_author_are_not_erased(spark, folder, workspace):
+    inputs = ws.read_inputs(spark, folder)
+    nameless = ws.Inputs(inputs.posts.withColumn("author", F.when(F.col("line_no") != 5, F.col("author"))),
+                         inputs.attachments, inputs.assignments)
+    assert not ws.erase_authors(spark, workspace, nameless, ["ann", None]).collect()
+    assert {key: n for key, n in _stored(spark, workspace).items()
+            if key[0] == "norm_contents"} == {("norm_contents", "one"): 28}
+
+
+def test_rows_of_a_few_imports_are_picked_without_a_shuffle(spark, folder, monkeypatch):
+    scope = spark.createDataFrame([IMPORTS[1]], "project_id string, content_group string")
+    few = ws.read_inputs(spark, folder).of_imports(scope)
+    monkeypatch.setattr(ws, "FEW_IMPORTS", 0)
+    many = ws.read_inputs(spark, folder).of_imports(scope)
+    for table in ("posts", "attachments", "assignments"):
+        plan = getattr(few, table)._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning" not in plan
+        rows = sorted(map(str, getattr(few, table).collect()))
+        assert rows and rows == sorted(map(str, getattr(many, table).collect()))
+
+
 def test_scores_are_the_same_from_named_tables_and_from_files(spark, folder, workspace):
     ws.store_results(spark, workspace, ws.read_inputs(spark, folder))
     table = workspace.table("comp_content_topic_dims")

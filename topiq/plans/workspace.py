@@ -19,6 +19,9 @@ from topiq.session import checkpointed
 from topiq.sources.config import resolve_import_config
 from topiq.sources.tables import SCOPE, Database, Source, ensure_table, read_table, replace_scopes
 
+# So many imports at most are sent to every task to pick their rows.
+FEW_IMPORTS = 100_000
+
 _SCOPE = "project_id string, content_group string, "
 _CHUNK = _SCOPE + "line_no bigint, line int, "
 _TOPIC = _SCOPE + "content_topic_clusters int, content_topic int, "
@@ -49,8 +52,14 @@ class Inputs:
         return Inputs(change(self.posts), change(self.attachments), change(self.assignments))
 
     def of_imports(self, scopes: DataFrame) -> Inputs:
-        """The rows of some imports; ``scopes`` is one row per import."""
+        """The rows of some imports; ``scopes`` is one row per import.
+
+        A few imports are counted first and then picked where the tables are read, so
+        that the rows of all others are not shuffled.
+        """
         imports = scopes.select(F.col("content_group").alias("import_id"))
+        if imports.limit(FEW_IMPORTS + 1).count() <= FEW_IMPORTS:
+            imports = F.broadcast(imports)
         return self.each(lambda table: table.join(imports, "import_id", "left_semi"))
 
 
@@ -182,15 +191,16 @@ def erase_authors(spark: SparkSession, workspace: Database, inputs: Inputs,
     """Erase the posts of the authors ``names`` from every table of the workspace.
 
     Only the imports they posted in are computed again, without their posts.  Returns
-    the requested names that no post has (``name``).
+    the requested names that no post has (``name``).  The names come from the caller's
+    memory, so they are sent to the posts and no post is shuffled by its author.
     """
     wanted = spark.createDataFrame([(name,) for name in names], "name string").select(
         author_name(F.col("name")).alias("name")).where("name is not null").distinct()
     posts = inputs.posts.withColumn("name", author_name(F.col("author")))
-    found = checkpointed(posts.join(wanted, "name", "left_semi").select(
+    found = checkpointed(posts.join(F.broadcast(wanted), "name", "left_semi").select(
         "name", "project_id", F.col("import_id").alias("content_group")).distinct())
     scopes = found.select(*SCOPE).distinct()
-    left = Inputs(posts.join(wanted, "name", "left_anti").drop("name"), inputs.attachments,
+    left = Inputs(posts.join(F.broadcast(wanted), "name", "left_anti").drop("name"), inputs.attachments,
                   inputs.assignments).of_imports(scopes)
     store_results(spark, workspace, left, scopes)
     return wanted.join(found, "name", "left_anti")
